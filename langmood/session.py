@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,14 +23,24 @@ def shared_work_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared work folder for one run of one job."""
+def ensure_work_dir(spark: SparkSession) -> str:
+    """The shared work folder; a local-mode session without one gets a
+    fresh temporary folder (a cluster must name a shared folder)."""
     root = shared_work_dir(spark)
-    if root is None:
+    if root is not None:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
-    return f"{root}/langmood/{purpose}/{uuid.uuid4().hex}"
+    root = tempfile.mkdtemp(prefix="langmood-")
+    spark.sparkContext.setCheckpointDir(root)
+    return shared_work_dir(spark) or root
+
+
+def run_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder below the shared work folder for one run of one job."""
+    return f"{ensure_work_dir(spark)}/langmood/{purpose}/{uuid.uuid4().hex}"
 
 
 def local_session(app_name: str = "langmood", partitions: int = 8) -> SparkSession:

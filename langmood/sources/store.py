@@ -74,11 +74,12 @@ def write_table_dirs(
     ``table_names`` lists every table the rows may carry; it is checked up
     front, so an existing directory fails the call before anything is
     written ("errorifexists") or is skipped ("ignore"); "overwrite"
-    replaces the directories it writes. All tables are written by a single
+    replaces the directories it writes; "resume" skips complete directories
+    and replaces incomplete ones (left by an interrupted run). All tables are written by a single
     Spark job into a hidden staging folder, then each table directory is
     moved into place and marked complete. Returns the tables written.
     """
-    if mode not in ("errorifexists", "error", "ignore", "overwrite"):
+    if mode not in ("errorifexists", "error", "ignore", "overwrite", "resume"):
         raise ValueError(f"unsupported mode {mode!r}")
     spark = stored.sparkSession
     root = root.rstrip("/")
@@ -89,6 +90,8 @@ def write_table_dirs(
         raise TableExistsError(f"table directories already exist under {root}: {existing}")
     if mode == "ignore":
         names = [n for n in names if n not in existing]
+    if mode == "resume":
+        names = [n for n in names if not fs.is_complete(f"{root}/{n}")]
     if not names:
         return []
 
@@ -106,11 +109,12 @@ def write_table_dirs(
         if src is None:
             # a table with no kept rows is still stored, as an empty directory
             spark.createDataFrame([], STORED_SCHEMA).write.mode(
-                "overwrite" if mode == "overwrite" else "errorifexists"
+                "overwrite" if mode in ("overwrite", "resume") else "errorifexists"
             ).parquet(target)
             continue
         if fs.exists(target):
-            # replaced through Spark's overwrite save mode (mode="overwrite")
+            # replaced through Spark's overwrite save mode ("overwrite", or an
+            # incomplete directory under "resume")
             spark.read.schema(STORED_SCHEMA).parquet(src).write.mode("overwrite").parquet(target)
         else:
             fs.rename(src, target)
