@@ -154,3 +154,17 @@ SELECT source_table, count(*)::BIGINT AS raw_rows,
        count(*) FILTER (WHERE listed AND has_kw AND valid)::BIGINT AS kept_rows
 FROM flags GROUP BY source_table
 """
+
+STREAMING_FIRST_ARRIVALS_SQL = """
+SELECT DISTINCT d.* FROM comment_dump d
+JOIN (SELECT comment_id, min(ingested_at) AS first FROM comment_dump GROUP BY comment_id) m
+  ON d.comment_id = m.comment_id AND d.ingested_at = m.first
+"""
+
+STREAMING_LATE_COMMENTS_SQL = f"""
+SELECT DISTINCT comment_id, ingested_at, CAST(created_utc AS BIGINT) AS created_utc,
+       CAST(floor(epoch_us(ingested_at) / 1000000) AS BIGINT) - CAST(created_utc AS BIGINT) AS lateness_seconds
+FROM comment_dump
+WHERE {_valid('created_utc')}
+  AND epoch_us(ingested_at) > (CAST(created_utc AS BIGINT) + 259200) * 1000000
+"""

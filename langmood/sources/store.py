@@ -32,8 +32,9 @@ class TableExistsError(RuntimeError):
 
 
 def _table_name_from_path(path_col):
-    # ".../<root>/<table_name>/part-xxxx.parquet" -> "<table_name>"
-    return F.url_decode(F.element_at(F.split(path_col, "/"), -2))
+    # ".../<root>/<table_name>/part-x.parquet" or, for tables appended by a
+    # stream, ".../<root>/<table_name>/batch-<id>/part-x.parquet"
+    return F.url_decode(F.regexp_extract(path_col, r"([^/]+)/(?:batch-[0-9]+/)?[^/]+$", 1))
 
 
 def scan_stored(spark: SparkSession, root: str, tables: Iterable[str] | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def scan_stored(spark: SparkSession, root: str, tables: Iterable[str] | None = N
     if not names:
         return spark.createDataFrame([], STORED_SCHEMA).withColumn("table_name", F.lit(None).cast("string"))
     paths = [f"{root}/{n}" for n in names]
-    df = spark.read.schema(STORED_SCHEMA).parquet(*paths)
+    df = spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
     return df.select(*STORED_COLUMNS, _table_name_from_path(F.col("_metadata.file_path")).alias("table_name"))
 
 
