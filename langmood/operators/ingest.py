@@ -211,3 +211,26 @@ def import_funnel_counts(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
         )
         .withColumn("kept_rows", F.col("keyword_rows") - F.col("invalid_rows"))
     )
+
+
+def annotate_comments_with_model(raw: DataFrame, vocab: Vocabulary, model) -> DataFrame:
+    """``annotate_comments`` with sentence classes from a fitted Spark ML
+    model (reading ``sentence``, writing ``prediction``) instead of the
+    lexicon. Each kept row gets a row id, its sentences are scored in one
+    distributed transform and the classes are joined back by that id."""
+    from langmood.operators.classifier import model_sentence_classes
+
+    kept = importable_rows(raw, vocab).withColumn("_row", F.monotonically_increasing_id())
+    classes = model_sentence_classes(kept.select("_row", "body"), model)
+    return kept.join(classes, "_row", "inner").select(
+        "comment_id",
+        "source_table",
+        F.lower("subreddit").alias("subreddit"),
+        "author",
+        parse_long("created_utc").alias("created_utc"),
+        parse_long("score").alias("score"),
+        parse_long("gilded").alias("gilded"),
+        "keywords",
+        "sentence_classes",
+        "ingested_at",
+    )
