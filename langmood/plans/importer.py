@@ -137,7 +137,9 @@ def _number_field(v: Column, name: str) -> Column:
     """Integer text of a JSON integer or of a string of '-' and digits.
 
     Anything else (floats, exponents, booleans, objects, bad strings)
-    becomes the text 'x', which fails the import's number rule.
+    becomes the text 'x', which fails the import's number rule. A JSON
+    integer within 64 bits is the only number kind accepted: the parser
+    stores "12.0" as DECIMAL(2,0), so decimals of scale 0 are refused too.
     """
     f = _field(v, name)
     kind = F.schema_of_variant(f)
@@ -145,7 +147,6 @@ def _number_field(v: Column, name: str) -> Column:
     return (
         F.when(kind == "STRING", F.when(parse_long(as_string).isNotNull(), as_string).otherwise("x"))
         .when(kind == "BIGINT", F.try_variant_get(f, "$", "bigint").cast("string"))
-        .when(kind.startswith("DECIMAL(") & kind.endswith(",0)"), F.coalesce(F.try_variant_get(f, "$", "bigint").cast("string"), F.lit("x")))
         .when(f.isNotNull(), F.lit("x"))
     )
 
