@@ -36,13 +36,44 @@ def lexicon_map(lexicon: Mapping[str, int]) -> Column:
     )
 
 
+# Above this many distinct weights the lookup uses a map literal instead of
+# one hash-set test per weight.
+MAX_WEIGHT_SETS = 16
+
+
+def lexicon_weight(token: Column, lexicon: Mapping[str, int]) -> Column:
+    """Weight of one token, 0 when absent.
+
+    Words are grouped by weight and each group is tested with ``isin``,
+    which Spark evaluates as a hash-set lookup (``InSet``), so the cost per
+    token does not grow with the lexicon. A lexicon with very many distinct
+    weights falls back to a map literal.
+    """
+    by_weight: dict[int, list[str]] = {}
+    for word, weight in lexicon.items():
+        if weight:
+            by_weight.setdefault(int(weight), []).append(word)
+    if not by_weight:
+        return F.lit(0)
+    if len(by_weight) > MAX_WEIGHT_SETS:
+        return F.coalesce(F.try_element_at(lexicon_map(lexicon), token), F.lit(0))
+    out = None
+    for weight, words in sorted(by_weight.items()):
+        cond = token.isin(sorted(words))
+        out = F.when(cond, F.lit(weight)) if out is None else out.when(cond, F.lit(weight))
+    return out.otherwise(F.lit(0))
+
+
 def token_weight_sum(tokens: Column, lexicon: Mapping[str, int]) -> Column:
-    """Sum of lexicon weights of a token array, negation applied."""
-    weights = lexicon_map(lexicon)
+    """Sum of lexicon weights of a token array, negation applied.
+
+    ``tokens`` should be a column or lambda variable, not an expression:
+    it is referenced once per token.
+    """
     negators = list(NEGATORS)
 
     def signed(tok: Column, i: Column) -> Column:
-        w = F.coalesce(F.try_element_at(weights, tok), F.lit(0))
+        w = lexicon_weight(tok, lexicon)
         # element i (1-based) of the array is the token before position i (0-based)
         negated = (i > 0) & F.element_at(tokens, F.greatest(i, F.lit(1))).isin(negators)
         return F.when(negated, -w).otherwise(w)
@@ -62,11 +93,14 @@ def class_of_tokens(
 def sentence_classes(
     body: Column | str, lexicon: Mapping[str, int], max_tokens: int = MAX_SENTENCE_TOKENS
 ) -> Column:
-    """Array with the class of every sentence of a body, in order."""
+    """Array with the class of every sentence of a body, in order.
+
+    Each sentence is tokenized once into an array of token arrays; the
+    scoring lambda then works on that bound array.
+    """
     sentences = split_sentences(F.lower(_col(body)))
-    return F.transform(
-        sentences, lambda s: class_of_tokens(tokenize_lowered(s), lexicon, max_tokens)
-    )
+    token_lists = F.transform(sentences, lambda s: tokenize_lowered(s))
+    return F.transform(token_lists, lambda toks: class_of_tokens(toks, lexicon, max_tokens))
 
 
 def legacy_comment_sentiment(classes: Column | str, encoded: Column | str) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langmood.functions.numbers import is_long_text, parse_long
-from langmood.functions.sentiment import MAX_SENTENCE_TOKENS, sentence_classes
-from langmood.functions.text import extract_keywords
+from langmood.functions.sentiment import MAX_SENTENCE_TOKENS, class_of_tokens
+from langmood.functions.text import extract_keywords, keep_terms, split_sentences, tokenize_lowered
 from langmood.vocabulary import Vocabulary
 
 NUMERIC_FIELDS = ("created_utc", "score", "gilded")
@@ -63,6 +63,28 @@ def filter_has_keyword(raw: DataFrame, communities, terms) -> DataFrame:
     )
 
 
+def sentence_tokens(body: Column) -> Column:
+    """array<array<string>>: the tokens of each sentence of a body."""
+    return F.transform(split_sentences(F.lower(body)), lambda s: tokenize_lowered(s))
+
+
+def with_sentence_tokens(df: DataFrame) -> DataFrame:
+    """Adds ``_toks``, the per-sentence tokens, computed once per row.
+
+    Binding the array through a one-element ``explode`` makes it a
+    generator output, which later filters and projections read instead of
+    re-running the tokenizer (Catalyst would otherwise inline it into both
+    the keyword filter and the projection).
+    """
+    return df.select("*", F.explode(F.array(sentence_tokens(F.col("body")))).alias("_toks"))
+
+
+def keywords_of_sentence_tokens(toks: Column, terms) -> Column:
+    """Keywords from per-sentence tokens: tokens never span a sentence
+    break, so these equal the keywords of the whole body's tokens."""
+    return keep_terms(F.flatten(toks), terms)
+
+
 def annotate_comments(
     raw: DataFrame,
     vocab: Vocabulary,
@@ -75,18 +97,22 @@ def annotate_comments(
     Kept: listed community, non-null body with a keyword, author present and
     valid numbers. Invalid rows that otherwise qualify are dropped, or fail
     the job when ``strict``. ``classes`` replaces lexicon scoring with
-    another per-body expression giving ``array<int>`` sentence classes
-    (for example a model UDF); by default the vocabulary's lexicon scores
-    each sentence.
+    another per-body expression giving ``array<int>`` sentence classes; by
+    default the vocabulary's lexicon scores each sentence. Each body is
+    tokenized once, sentence by sentence; keywords and classes both come
+    from those tokens.
     """
     listed = raw.where(
         listed_community(F.col("subreddit"), vocab.communities) & F.col("body").isNotNull()
     )
+    if not strict:
+        listed = listed.where(valid_fields())
+    tokenized = with_sentence_tokens(listed)
+    checked = tokenized.withColumn(
+        "keywords", keywords_of_sentence_tokens(F.col("_toks"), vocab.terms)
+    ).where(F.size("keywords") > 0)
     if strict:
-        with_kw = listed.withColumn("keywords", extract_keywords("body", vocab.terms)).where(
-            F.size("keywords") > 0
-        )
-        checked = with_kw.withColumn(
+        checked = checked.withColumn(
             "keywords",
             F.when(valid_fields(), F.col("keywords")).otherwise(
                 F.raise_error(
@@ -97,11 +123,8 @@ def annotate_comments(
                 ).cast("array<string>")
             ),
         )
-    else:
-        checked = importable_rows(raw, vocab)
-    sentence_col = (
-        classes if classes is not None else sentence_classes("body", vocab.lexicon, max_tokens)
-    )
+    if classes is None:
+        classes = F.transform("_toks", lambda toks: class_of_tokens(toks, vocab.lexicon, max_tokens))
     return checked.select(
         "comment_id",
         "source_table",
@@ -111,7 +134,7 @@ def annotate_comments(
         parse_long("score").alias("score"),
         parse_long("gilded").alias("gilded"),
         "keywords",
-        sentence_col.alias("sentence_classes"),
+        classes.alias("sentence_classes"),
         "ingested_at",
     )
 
@@ -123,8 +146,11 @@ def importable_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
         & F.col("body").isNotNull()
         & valid_fields()
     )
-    return listed.withColumn("keywords", extract_keywords("body", vocab.terms)).where(
-        F.size("keywords") > 0
+    return (
+        with_sentence_tokens(listed)
+        .withColumn("keywords", keywords_of_sentence_tokens(F.col("_toks"), vocab.terms))
+        .where(F.size("keywords") > 0)
+        .drop("_toks")
     )
 
 

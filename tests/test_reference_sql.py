@@ -52,3 +52,28 @@ def test_raw_job_matches_sql_on_odd_rows(spark, data_root, name):
     job, sql = RAW_CASES[name]
     odd = f"{data_root}/odd"
     assert compare(job(spark, odd), sql, odd) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_annotation_agrees_with_text_tables(spark, data_root, folder):
+    """Annotated keywords and classes equal the per-body keyword table and
+    the per-sentence class table, both of which are checked against SQL."""
+    from pyspark.sql import functions as F
+
+    d = f"{data_root}/{folder}"
+    key = ["comment_id", "ingested_at"]
+    ann = raw_text.annotate_comments(spark, d).dropDuplicates(key)
+    kw = raw_text.extract_keywords(spark, d).select(*key, F.col("keywords").alias("body_keywords"))
+    cls = (
+        raw_text.sentence_sentiment(spark, d)
+        .groupBy(*key)
+        .agg(F.array_sort(F.collect_list(F.struct("position", "sentence_class"))).alias("pc"))
+        .select(*key, F.transform("pc", lambda x: x["sentence_class"]).alias("classes"))
+    )
+    joined = ann.join(kw, key).join(cls, key, "left")
+    bad = joined.where(
+        (F.col("keywords") != F.col("body_keywords"))
+        | (F.col("sentence_classes") != F.coalesce(F.col("classes"), F.array().cast("array<int>")))
+    )
+    assert ann.count() == joined.count()
+    assert bad.count() == 0
