@@ -3,11 +3,10 @@ cohorts and the sentiment lexicon.
 
 Every job takes them as parameters. They are small, fixed-size tables, so
 they are read once (with a hard size check) and inlined into the plan as
-hash-set / map literals: each task then matches tokens against an in-memory
-set with no join and no shuffle. A vocabulary above the inline bound is
-refused with a clear error instead of silently shipping an unbounded table
-to every task; the keyword and lexicon steps also have a join-based form
-(see ``langmood.operators.sentences``) for lexicons that are genuinely large.
+hash-set literals: each task then matches tokens against an in-memory set
+with no join and no shuffle. A vocabulary above the inline bound
+(``MAX_INLINE_ENTRIES``) is refused with a clear error instead of silently
+shipping an unbounded table to every task.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ COHORT_CHARTS = {"old": "old_languages", "std": "std_languages", "new": "new_lan
 # Tokens that flip the sign of the next token's lexicon weight.
 NEGATORS = ("not", "no", "never", "'t")
 
-# Largest vocabulary that is inlined into a plan as a literal set or map.
+# Largest vocabulary that is inlined into a plan as a literal set.
 MAX_INLINE_ENTRIES = 100_000
 
 
