@@ -6,11 +6,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from langmood.sources.files import FileSystem
 from langmood.sources.raw import scan_export_lines, scan_raw_comments
 from langmood.sources.store import read_store_table
 from langmood.vocabulary import Vocabulary, read_vocabulary
 
 
+VOCABULARY_TABLES = ("language_terms", "community_list", "sentiment_lexicon")
+
+# Vocabularies keyed by their files' path, length and modification time, so a
+# changed file is read again.
+_VOCABULARY_CACHE: dict[tuple, Vocabulary] = {}
+
+
 class Tables:
     """Named tables below ``folder``: ``<folder>/<name>.parquet``."""
 
@@ -33,11 +41,23 @@ class Tables:
     def store(self) -> DataFrame:
         return read_store_table(self.spark, self.path("comment_store"))
 
+    def _signature(self, name: str) -> tuple:
+        status = FileSystem(self.spark, self.path(name))
+        p = status._path(self.path(name))
+        st = status._fs.getFileStatus(p)
+        return (self.path(name), int(st.getLen()), int(st.getModificationTime()))
+
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return read_vocabulary(
-            self.spark,
-            terms_path=self.path("language_terms"),
-            communities_path=self.path("community_list"),
-            lexicon_path=self.path("sentiment_lexicon"),
-        )
+        """The vocabulary tables, read once per unchanged set of files."""
+        key = tuple(self._signature(n) for n in VOCABULARY_TABLES)
+        vocab = _VOCABULARY_CACHE.get(key)
+        if vocab is None:
+            vocab = read_vocabulary(
+                self.spark,
+                terms_path=self.path("language_terms"),
+                communities_path=self.path("community_list"),
+                lexicon_path=self.path("sentiment_lexicon"),
+            )
+            _VOCABULARY_CACHE[key] = vocab
+        return vocab
