@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -43,6 +45,17 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_work_dir(spark)}/langmood/{purpose}/{uuid.uuid4().hex}"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, also where only the driver has it."""
+    context, folder = spark.sparkContext, os.path.dirname(os.path.abspath(__file__))
+    if getattr(context, "_langmood_shared", False) or not os.path.isdir(folder):
+        return
+    parent, name = os.path.split(folder)
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), name)
+    context.addPyFile(shutil.make_archive(archive, "zip", parent, name))
+    context._langmood_shared = True
+
+
 def local_session(app_name: str = "langmood", partitions: int = 8) -> SparkSession:
     """A local session configured like the tests run (UI off, AQE on)."""
     return (
