@@ -25,7 +25,7 @@ from langmood.session import run_dir
 CELLS_PER_KEY = 4
 MOST_CELLS = 1 << 29
 _BLOCK = 1 << 21  # cells that are merged together
-_KEYS_AT_ONCE = 4_000_000
+_KEYS_AT_ONCE = 2_000_000
 
 
 def _gaps(cells: np.ndarray) -> bytes:

@@ -24,7 +24,23 @@ _WINDOWS_AT_ONCE = 1_000_000
 _WINDOWS_IN_GROUP = 2_000_000
 _LAST = (1 << 63) - 1
 #: One window that may repeat: two hashes, its document's rank and row, its first word.
-_ENTRY = np.dtype([("key", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("at", "<i4")])
+_ENTRY = np.dtype([("key", "<u8"), ("check", "<u4"), ("doc", "<i8"), ("row", "<i8"), ("at", "<i4")])
+
+
+def _packed(entries: np.ndarray) -> bytes:
+    """Entries column by column, which compresses well."""
+    return b"".join(entries[name].tobytes() for name in _ENTRY.names)
+
+
+def _unpacked(blobs: list[bytes]) -> np.ndarray:
+    out, at = np.empty(sum(map(len, blobs)) // _ENTRY.itemsize, _ENTRY), 0
+    for blob in blobs:
+        count, start = len(blob) // _ENTRY.itemsize, 0
+        for name in _ENTRY.names:
+            out[name][at : at + count] = np.frombuffer(blob, _ENTRY[name], count, start)
+            start += count * _ENTRY[name].itemsize
+        at += count
+    return out
 
 
 def _windows(column: pa.Array, size: int) -> Iterator[tuple[int, words.Words, np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,7 +84,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         group = (entries["key"] % np.uint64(groups)).astype(np.int64)
         order = np.lexsort((entries["row"], group))
         parts = np.split(entries[order], np.searchsorted(group[order], np.arange(1, groups)))
-        columns = [[x.tobytes() for x in some] for some in (parts, np.array_split(np.sort(settled, order="row"), groups))]
+        columns = [[_packed(x) for x in some] for some in (parts, np.array_split(np.sort(settled, order="row"), groups))]
         return pa.record_batch([pa.array(np.arange(groups)), *(pa.array(c, pa.binary()) for c in columns)], ["group", "open", "settled"])
 
     def candidates(batches):
@@ -81,7 +97,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                     some = may_repeat(keys)
                     out = np.empty(int(some.sum()), _ENTRY)
                     texts, starts = texts[some], starts[some]
-                    out["key"], out["check"] = keys[some], words.window_hashes(found.hashes, size, seed=1)[starts]
+                    out["key"], out["check"] = keys[some], words.window_hashes(found.hashes, size, seed=1)[starts] >> np.uint64(32)
                     out["doc"], out["row"], out["at"] = ranks[row + texts], rows[row + texts], starts - found.first[texts]
                     yield out
 
@@ -96,9 +112,8 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
             yield collect(np.concatenate(waiting))
 
     def compare(group: pa.Table) -> pa.Table:
-        read = lambda name: np.frombuffer(b"".join(group[name].to_pylist()), _ENTRY)
-        entries, later = _earliest(read("open"))
-        return pa.Table.from_batches([_by_row(np.concatenate([entries[later], read("settled")]))])
+        entries, later = _earliest(_unpacked(group["open"].to_pylist()))
+        return pa.Table.from_batches([_by_row(np.concatenate([entries[later], _unpacked(group["settled"].to_pylist())]))])
 
     share_package(docs.sparkSession)
     found = map_batches(docs, candidates, "group long, open binary, settled binary")
