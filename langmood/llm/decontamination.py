@@ -64,6 +64,7 @@ class ItemIndex:
         self.hits = {}  # for each shingle width, whether an item may have a shingle
         shared = Counter(s for items in self.sizes.values() for _, counts in items for s in counts)
         self.weights = {s: 1.0 / n for s, n in shared.items()}
+        self.shingles = {size: np.unique(np.concatenate([s for _, s in items])) for size, items in by_size.items()}
         for size, items in by_size.items():
             table = self.hits.setdefault(min(SHINGLE_WORDS, size), np.zeros(1 << _HIT_BITS, dtype=bool))
             for _, shingles in items:
@@ -82,9 +83,10 @@ class ItemIndex:
         for width, table in self.hits.items():
             shingles = words.window_hashes(hashes, width)
             hits = np.flatnonzero(table[shingles >> np.uint64(64 - _HIT_BITS)])
-            for size in self.sizes if len(hits) else ():
+            for size, own in self.shingles.items() if len(hits) else ():
                 if min(SHINGLE_WORDS, size) == width and size <= len(hashes):
-                    self._search_size(size, width, shingles, hits, best)
+                    if len(exact := hits[np.isin(shingles[hits], own)]):
+                        self._search_size(size, width, shingles, exact, best)
         return best
 
     def _search_size(self, size, width, shingles, hits, best) -> None:

@@ -23,7 +23,7 @@ from langmood.llm.expressions import map_batches
 from langmood.session import run_dir
 
 CELLS_PER_KEY = 4
-MOST_CELLS = 1 << 29
+MOST_CELLS = 1 << 28
 _BLOCK = 1 << 21  # cells that are merged together
 _KEYS_AT_ONCE = 2_000_000
 
