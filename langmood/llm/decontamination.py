@@ -65,6 +65,7 @@ class ItemIndex:
         shared = Counter(s for items in self.sizes.values() for _, counts in items for s in counts)
         self.weights = {s: 1.0 / n for s, n in shared.items()}
         self.shingles = {size: np.unique(np.concatenate([s for _, s in items])) for size, items in by_size.items()}
+        self.all_shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles.values()]))
         for size, items in by_size.items():
             table = self.hits.setdefault(min(SHINGLE_WORDS, size), np.zeros(1 << _HIT_BITS, dtype=bool))
             for _, shingles in items:
@@ -135,7 +136,8 @@ def _found_in(index: ItemIndex, column: pa.Array) -> Iterator[tuple[int, dict]]:
         may = np.zeros(len(found.hashes), dtype=bool)
         for width, table in index.hits.items():
             shingles = words.window_hashes(found.hashes, width)
-            may[: len(shingles)] |= table[shingles >> np.uint64(64 - _HIT_BITS)]
+            hits = np.flatnonzero(table[shingles >> np.uint64(64 - _HIT_BITS)])
+            may[hits[np.isin(shingles[hits], index.all_shingles)]] = True
         texts = np.unique(np.searchsorted(found.first, np.flatnonzero(may), "right") - 1)
         for k in texts.tolist():
             if items := index.search(found.hashes[found.of(k)]):
