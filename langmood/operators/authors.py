@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from langmood.functions.time import month_bucket
+
 DELETED_AUTHOR = "[deleted]"
 
 
@@ -68,3 +70,36 @@ def approx_score_quantiles_per_language(mentions: DataFrame, accuracy: int = 10_
             F.col("_q")[2].cast("bigint").alias("score_p99"),
         )
     )
+
+
+def language_switching(mentions: DataFrame) -> DataFrame:
+    """Per author and month: the languages mentioned, the main one and the
+    main one of the author's latest earlier month. Mentions are first reduced
+    to one row per author, month and language."""
+    counts = (
+        mentions.where(F.col("author") != DELETED_AUTHOR)
+        .groupBy("author", month_bucket("created_utc").alias("time"), "language")
+        .agg(F.count(F.lit(1)).alias("mentions"))
+    )
+    months = counts.groupBy("author", "time").agg(
+        F.array_sort(F.collect_list("language")).alias("languages"),
+        F.min(F.struct(-F.col("mentions"), "language"))["language"].alias("main_language"),
+    )
+    earlier = F.lag("main_language").over(Window.partitionBy("author").orderBy("time"))
+    switched = F.coalesce(F.col("previous_language") != F.col("main_language"), F.lit(False))
+    return months.withColumn("previous_language", earlier).withColumn("switched", switched)
+
+
+def community_overlap(stored: DataFrame) -> DataFrame:
+    """Authors that each two communities share. An author's communities are
+    bounded by the list that the import keeps, so are the pairs per author."""
+    members = stored.where(F.col("author") != DELETED_AUTHOR).select("author", "subreddit").distinct()
+    sizes = members.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"))
+    listed = members.groupBy("author").agg(F.array_sort(F.collect_list("subreddit")).alias("all"))
+    pairs = listed.select(F.posexplode("all").alias("at", "subreddit_a"), "all")
+    pairs = pairs.select("subreddit_a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("subreddit_b"))
+    shared = pairs.groupBy("subreddit_a", "subreddit_b").agg(F.count(F.lit(1)).alias("shared_authors"))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("subreddit").alias(f"subreddit_{side}"), F.col("authors").alias(f"authors_{side}")), f"subreddit_{side}")
+    either = F.col("authors_a") + F.col("authors_b") - F.col("shared_authors")
+    return shared.select("subreddit_a", "subreddit_b", "authors_a", "authors_b", "shared_authors", (F.col("shared_authors") / either).alias("jaccard"))

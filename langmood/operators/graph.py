@@ -5,7 +5,7 @@ own name as label and repeatedly takes the smallest label among itself and
 its neighbours, until no label changes. Each round is one join and one
 aggregate over the edge list; the number of rounds is bounded by the
 graph's diameter. Lineage is cut with ``checkpoint()`` into the session's
-checkpoint folder when one is configured.
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langmood.session import ensure_work_dir
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return df.checkpoint(eager=True)
-    return df
+    ensure_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and undirected ``edges(src, dst)`` to
     ``(node, component, component_size)``, component being the smallest
     node name of the component in code-point order."""
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = labels.join(both, labels.node == both.src).select(
             F.col("dst").alias("node"), F.col("label")
         )
@@ -49,8 +49,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("component_size"))
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component"), "component_size"

@@ -173,14 +173,11 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
     """Groups of identical raw rows that arrived more than once.
 
-    Rows are grouped by all columns (nulls equal). The wide text columns
-    only enter as a 64-bit content hash next to the identifying keys, so the
-    shuffle carries three small columns instead of whole bodies, and the
+    Rows are grouped by all columns, nulls being equal to nulls only; the
     partial aggregate collapses repeats before the exchange.
     """
-    content = F.xxhash64(*[F.col(c) for c in raw.columns if c not in ("comment_id", "ingested_at")])
     return (
-        raw.groupBy("comment_id", "ingested_at", content.alias("_content"))
+        raw.groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("comment_id", "ingested_at", "copies")
@@ -201,6 +198,13 @@ def latest_versions(raw: DataFrame, key: str = "comment_id", order: str = "inges
     )
 
 
+def first_versions(raw: DataFrame, key: str = "comment_id", order: str = "ingested_at") -> DataFrame:
+    """One row per key: the one with the smallest ``order`` value."""
+    cols = [c for c in raw.columns if c != key]
+    first = F.min_by(F.struct(*cols), F.col(order)).alias("_first")
+    return raw.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in cols]).select(*raw.columns)
+
+
 def merge_latest(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Upsert ``arrivals`` into a latest-version table: new ids are inserted,
     newer versions replace older ones and older arrivals are ignored.

@@ -8,10 +8,13 @@ its lists, turn comments into mentions and aggregate; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from langmood.functions.time import month_bucket
 from langmood.operators import authors, graph, mentions, quality, reports, stats, trends
+from langmood.plans.raw_text import write_quarantine
 from langmood.plans.tables import Tables
+from langmood.session import run_dir
 
 STORE_LISTS = ["subreddit", "createdTimestamp", "keywordList", "sentiment", "keywords", "sentence_classes"]
 
@@ -207,10 +210,38 @@ def monthly_language_rank(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def validate_stored_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the store that break a rule, written to a quarantine table."""
     t = Tables(spark, tables_dir)
     vocab = t.vocabulary
-    return quality.validate_stored_comments(t.store(), vocab.communities, vocab.terms)
+    failing = quality.validate_stored_comments(t.store(), vocab.communities, vocab.terms)
+    return write_quarantine(failing, f"{run_dir(spark, 'quarantine')}/stored_comments")
 
 
 def stored_table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.stored_table_inventory(Tables(spark, tables_dir).store())
+
+
+def author_language_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return authors.language_switching(_mentions(spark, tables_dir))
+
+
+def community_author_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return authors.community_overlap(Tables(spark, tables_dir).store())
+
+
+def language_pair_sentiment_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a pair's shared comments differ in tone from each language's mean."""
+    means = language_stats(spark, tables_dir).select("language", "avg_sentiment")
+    gap = co_mentioned_languages(spark, tables_dir)
+    for side in "ab":
+        mean = means.select(F.col("language").alias(f"language_{side}"), F.col("avg_sentiment").alias(f"mean_{side}"))
+        gap = gap.join(mean, f"language_{side}")
+    gaps = [(F.col("avg_sentiment") - F.col(f"mean_{side}")).alias(f"gap_{side}") for side in "ab"]
+    return gap.select("language_a", "language_b", "comments", "avg_sentiment", "mean_a", "mean_b", *gaps)
+
+
+def subreddit_monthly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments and their mean sentiment per community and month."""
+    comments = mentions.comment_sentiment(Tables(spark, tables_dir).store())
+    months = comments.groupBy("subreddit", month_bucket("createdTimestamp").alias("time"))
+    return months.agg(F.count(F.lit(1)).alias("comments"), F.avg("legacy_sentiment").alias("sentiment"))

@@ -154,14 +154,21 @@ def _number_field(v: Column, name: str) -> Column:
 def parse_export_lines(lines: DataFrame, table_name: str) -> tuple[DataFrame, DataFrame]:
     """Parse export lines into raw-comment rows and quarantined lines.
 
-    Each line is parsed once into a VARIANT; a line that is empty, not JSON
-    or not a JSON object is quarantined with its file and line number.
+    Each line is parsed once into a VARIANT, as the only element of a JSON
+    array, so text after the object makes the line invalid. A line that is
+    empty or not exactly one JSON object is quarantined with its file and
+    line number.
     Extra fields are ignored.
     """
     parsed = lines.select(
-        "export_file", "line_no", "record", F.try_parse_json("record").alias("v")
+        "export_file", "line_no", "record", F.try_parse_json(F.concat(F.lit("["), "record", F.lit("]"))).alias("all")
+    ).select(
+        "export_file",
+        "line_no",
+        "record",
+        F.when(F.try_variant_get("all", "$[1]", "variant").isNull(), F.try_variant_get("all", "$[0]", "variant")).alias("v"),
     )
-    is_object = F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")
+    is_object = F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
     bad = parsed.where(~is_object).select(
         "export_file",
         "line_no",

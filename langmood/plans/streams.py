@@ -29,7 +29,7 @@ def first_arrivals_into(spark: SparkSession, raw_path: str, work: str) -> str:
 
 
 def windowed_into(spark: SparkSession, first_path: str, vocab: Vocabulary, work: str, kind: str) -> VersionedResult:
-    counted = jobs.counted_comments(jobs.read_stream_parquet(spark, first_path, RAW_COMMENT_SCHEMA), vocab)
+    counted = jobs.counted_comments(jobs.read_stream_parquet(spark, f"{first_path}/*", RAW_COMMENT_SCHEMA), vocab)
     if kind == "daily":
         updates, keys = jobs.daily_mentions(counted), ["language", "day"]
     else:
@@ -48,7 +48,7 @@ def _tables(spark: SparkSession, tables_dir: str):
 def streaming_first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     out = first_arrivals_into(spark, t.path("comment_dump"), run_dir(spark, "stream_first"))
-    return spark.read.schema(RAW_COMMENT_SCHEMA).parquet(out)
+    return spark.read.schema(RAW_COMMENT_SCHEMA).parquet(f"{out}/*")
 
 
 def streaming_late_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

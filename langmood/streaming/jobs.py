@@ -5,16 +5,14 @@ Every job keeps its progress in a checkpoint folder, so stopping and
 restarting it with the same folders neither loses nor repeats input.
 ``run_to_completion`` drives a job over whatever input is available now.
 
-- ``first_arrivals``: one row per comment id, its earliest arrival. State is
-  one flag per id (``applyInPandasWithState``); the earliest row of an id
-  within a micro-batch is picked by ``ingested_at``, so the result does not
-  depend on row order inside a batch.
+- ``start_first_arrivals``: one row per comment id, its earliest arrival.
+  Each micro-batch is reduced to one row per id and compared with the ids
+  already written.
 - ``late_comments``: rows that arrived more than an allowance after creation.
 - ``daily_mentions`` / ``hourly_subreddit_sentiment``: event-time windows
-  (1 day / 1 hour) on the creation time with a watermark of the lateness
-  allowance, over first arrivals that are not late and pass the import
-  rules. Windows are emitted in update mode and merged into a versioned
-  result table.
+  (1 day / 1 hour) on the creation time, over first arrivals that are not
+  late and pass the import rules. Windows are emitted in update mode and
+  merged into a versioned result table.
 - ``running_language_stats``: per-language running aggregate over appended
   stored rows.
 - ``continuous_import``: the import as a stream, appending stored rows to
@@ -23,13 +21,10 @@ restarting it with the same folders neither loses nor repeats input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from langmood.functions.lists import encode_list
 from langmood.functions.numbers import parse_long
@@ -38,10 +33,12 @@ from langmood.functions.time import utc_day
 from langmood.operators import ingest, mentions, stats
 from langmood.plans.importer import table_name_col, to_stored
 from langmood.schemas import RAW_COMMENT_SCHEMA
-from langmood.streaming.sinks import BatchTableDirs, VersionedResult
+from langmood.streaming.sinks import BatchTableDirs, FirstArrivals, VersionedResult
 from langmood.vocabulary import Vocabulary
 
 THREE_DAYS = 3 * 24 * 3600
+#: Epoch seconds of the first and last second of the years 1 to 9999.
+CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
@@ -54,40 +51,15 @@ def run_to_completion(query: StreamingQuery) -> None:
 # -- first arrivals ------------------------------------------------------------
 
 
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    earliest = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["ingested_at"].idxmin()]]
-        if earliest is None or row["ingested_at"].iloc[0] < earliest["ingested_at"].iloc[0]:
-            earliest = row
-    if earliest is not None:
-        state.update((True,))
-        yield earliest
-
-
-def first_arrivals(raw_stream: DataFrame) -> DataFrame:
-    """The earliest arrival of each comment id; later copies never emitted."""
-    return raw_stream.groupBy("comment_id").applyInPandasWithState(
-        _keep_first,
-        outputStructType=RAW_COMMENT_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def start_first_arrivals(raw_stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """First arrivals appended to a Parquet file sink (exactly once)."""
+    """The earliest arrival of each comment id; later copies are never written.
+
+    Every micro-batch adds one folder below ``out_path`` (exactly once).
+    """
+    sink = FirstArrivals(out_path)
     return (
-        first_arrivals(raw_stream)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        raw_stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: sink.write(df, batch_id))
         .trigger(availableNow=True)
         .start()
     )
@@ -96,24 +68,26 @@ def start_first_arrivals(raw_stream: DataFrame, out_path: str, checkpoint: str)
 # -- late rows -------------------------------------------------------------------
 
 
-def late_comments(raw_stream: DataFrame, allowance_seconds: int = THREE_DAYS, watermark: str = "1 hour") -> DataFrame:
+def _within_allowance(allowance_seconds: int) -> Column:
+    """Whether a row arrived at most that long after creation.
+
+    Compared on the creation side: any 64-bit creation time is safe there.
+    """
+    arrival = F.ceil(F.unix_micros("ingested_at") / 1_000_000)
+    return parse_long("created_utc") >= arrival - allowance_seconds
+
+
+def late_comments(raw_stream: DataFrame, allowance_seconds: int = THREE_DAYS) -> DataFrame:
     """Distinct (comment_id, ingested_at) arriving more than the allowance
-    after creation. Copies share their arrival time, so de-duplication
-    state can expire an hour (``watermark``) behind the newest arrival."""
-    created = parse_long("created_utc")
-    arrival_us = F.unix_micros("ingested_at")
+    after creation. State is kept for late rows only, and for good, so the
+    result doesn't depend on the order of arrival. ``lateness_seconds`` is
+    null where it exceeds 64 bits."""
+    arrival = F.floor(F.unix_micros("ingested_at") / 1_000_000)
     return (
-        raw_stream.withWatermark("ingested_at", watermark)
+        raw_stream.where(~_within_allowance(allowance_seconds))
         .dropDuplicates(["comment_id", "ingested_at"])
-        .select("comment_id", "ingested_at", created.alias("created_utc"), arrival_us.alias("_us"))
-        .where(F.col("created_utc").isNotNull())
-        .where(F.col("_us") > (F.col("created_utc") + allowance_seconds) * 1_000_000)
-        .select(
-            "comment_id",
-            "ingested_at",
-            "created_utc",
-            (F.floor(F.col("_us") / 1_000_000) - F.col("created_utc")).cast("bigint").alias("lateness_seconds"),
-        )
+        .select("comment_id", "ingested_at", parse_long("created_utc").alias("created_utc"))
+        .withColumn("lateness_seconds", F.try_subtract(arrival, F.col("created_utc")))
     )
 
 
@@ -130,25 +104,27 @@ def start_late_comments(raw_stream: DataFrame, out_path: str, checkpoint: str, a
 
 
 # -- windowed counts over counted comments ----------------------------------------
+#
+# The allowance for late rows is checked row by row. There is no watermark: it
+# would follow the newest creation time, and one future-dated comment would
+# make it drop all others. State is one row for each result row.
 
 
 def counted_comments(first: DataFrame, vocab: Vocabulary, allowance_seconds: int = THREE_DAYS) -> DataFrame:
     """First arrivals that are not late and pass the import rules, annotated,
-    with their creation time as an event-time column."""
-    arrival_us = F.unix_micros("ingested_at")
-    on_time = first.where(
-        arrival_us <= (parse_long("created_utc") + allowance_seconds) * 1_000_000
-    )
+    with their creation time as an event-time column. Rows created outside
+    the years 1 to 9999 have no calendar day and are left out."""
+    created = parse_long("created_utc")
+    on_time = first.where(_within_allowance(allowance_seconds) & created.between(*CALENDAR_SECONDS))
     return ingest.annotate_comments(on_time, vocab).withColumn(
         "created_ts", F.timestamp_seconds("created_utc")
     )
 
 
-def daily_mentions(counted: DataFrame, allowance: str = "3 days") -> DataFrame:
+def daily_mentions(counted: DataFrame) -> DataFrame:
     """Keyword mentions per (language, UTC creation day)."""
     return (
-        counted.withWatermark("created_ts", allowance)
-        .select("created_ts", "created_utc", F.explode("keywords").alias("language"))
+        counted.select("created_ts", "created_utc", F.explode("keywords").alias("language"))
         .groupBy(F.window("created_ts", "1 day").alias("w"), "language")
         .agg(F.count(F.lit(1)).alias("mentions"))
         .select(
@@ -159,12 +135,11 @@ def daily_mentions(counted: DataFrame, allowance: str = "3 days") -> DataFrame:
     )
 
 
-def hourly_subreddit_sentiment(counted: DataFrame, allowance: str = "3 days") -> DataFrame:
+def hourly_subreddit_sentiment(counted: DataFrame) -> DataFrame:
     """Comments and mean legacy comment sentiment per (community, UTC hour)."""
     legacy = legacy_comment_sentiment(F.col("sentence_classes"), encode_list("sentence_classes"))
     return (
-        counted.withWatermark("created_ts", allowance)
-        .select("created_ts", "subreddit", legacy.alias("s"))
+        counted.select("created_ts", "subreddit", legacy.alias("s"))
         .groupBy("subreddit", F.window("created_ts", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("comments"), F.avg("s").alias("avg_sentiment"))
         .select("subreddit", F.col("w.start").alias("window_start"), "comments", "avg_sentiment")

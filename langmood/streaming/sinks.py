@@ -1,6 +1,6 @@
 """Exactly-once sinks for micro-batch output written with ``foreachBatch``.
 
-Both sinks key every write by the micro-batch id, so a batch that is
+The sinks key every write by the micro-batch id, so a batch that is
 replayed after a failure rewrites the same files instead of adding a
 second copy; the checkpoint then guarantees each batch is committed once.
 """
@@ -12,8 +12,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from langmood.operators.ingest import first_versions
 from langmood.schemas import STORED_COLUMNS
-from langmood.sources.files import FileSystem
+from langmood.sources.files import SUCCESS_MARKER, FileSystem
 
 VERSION_PREFIX = "version-"
 
@@ -45,11 +46,13 @@ class VersionedResult:
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         earlier = [v for v in self._versions(spark) if v < batch_id]
+        updates = updates.persist()  # read twice below
         merged = updates
         if earlier:
             prev = spark.read.parquet(self._version_path(earlier[-1]))
             merged = updates.unionByName(prev.join(updates.select(*self.keys), self.keys, "left_anti"))
         merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        updates.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         versions = self._versions(spark)
@@ -58,6 +61,27 @@ class VersionedResult:
         return spark.read.parquet(self._version_path(versions[-1]))
 
 
+class FirstArrivals:
+    """The earliest row of each comment id, one folder per micro-batch.
+
+    A batch's rows are reduced to one per id and compared by id with what
+    earlier batches wrote. A replayed batch overwrites its own folder.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, arrivals: DataFrame, batch_id: int) -> None:
+        spark = arrivals.sparkSession
+        fs = FileSystem(spark, self.path)
+        first = first_versions(arrivals)
+        folder = f"batch-{batch_id:020d}"
+        earlier = [f"{self.path}/{name}" for name in fs.list_dirs(self.path) if name < folder and fs.is_complete(f"{self.path}/{name}")]
+        if earlier:
+            first = first.join(spark.read.schema("comment_id long").parquet(*earlier), "comment_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+
 class BatchTableDirs:
     """Stored rows appended per micro-batch to ``<root>/<table>/batch-<id>/``.
 
@@ -88,4 +112,5 @@ class BatchTableDirs:
             if fs.exists(target):
                 continue
             fs.rename(f"{staged}/{name}", target)
+            fs.touch(f"{self.root}/{table}/{SUCCESS_MARKER}")
         fs.delete_own(staged)

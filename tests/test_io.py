@@ -4,6 +4,7 @@ report publishing and JSON export parsing."""
 import pytest
 from pyspark.sql import functions as F
 
+from langmood.operators.ingest import duplicate_raw_rows
 from langmood.plans import importer
 from langmood.schemas import RAW_COMMENT_SCHEMA
 from langmood.sources.store import (
@@ -140,4 +141,18 @@ def test_quoted_and_bare_numbers_read_as_text(spark, workdir):
 
     got = sorted(tuple(r) for r in scan_raw_comments(spark, path, fmt="json").select("comment_id", "score", "created_utc").collect())
     assert got == [(1, "5", "5"), (2, "5", "5")]
-    assert F is not None
+
+
+def test_export_lines_hold_exactly_one_object(spark):
+    # deliberately corrupted lines, made up for this test
+    records = ['{"body": "a"}', ' {"body": "b"} ', '{"body": "c"} garbage', '{"body": "d"}{"body": "e"}', '{"body": "f"},null', "[1]", "", '{"body"']
+    lines = spark.createDataFrame([("f", i, r) for i, r in enumerate(records)], "export_file string, line_no long, record string")
+    good, bad = importer.parse_export_lines(lines, "t")
+    assert sorted(r.body for r in good.collect()) == ["a", "b"]
+    assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7]
+
+
+def test_duplicates_tell_null_from_value(spark):
+    rows = [(1, None, "0"), (1, "0", None), (2, None, None), (2, None, None)]
+    raw = spark.createDataFrame(rows, "comment_id long, score string, gilded string").withColumn("ingested_at", F.lit(0))
+    assert [tuple(r) for r in duplicate_raw_rows(raw).collect()] == [(2, 0, 2)]

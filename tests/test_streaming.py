@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from langmood.operators import ingest
 from langmood.plans import importer
 from langmood.schemas import RAW_COMMENT_SCHEMA
 from langmood.sources.store import scan_stored
 from langmood.streaming import jobs
+from langmood.streaming.sinks import VersionedResult
 from langmood.vocabulary import Vocabulary
 
 VOCAB = Vocabulary(lexicon={"love": 2, "hate": -2})
@@ -53,7 +53,7 @@ def test_first_arrivals_and_import_survive_restart(spark, workdir):
     run_once()
     run_once()  # nothing new: must not repeat anything
 
-    first = spark.read.schema(RAW_COMMENT_SCHEMA).parquet(first_out)
+    first = spark.read.schema(RAW_COMMENT_SCHEMA).parquet(f"{first_out}/*")
     assert sorted((r.comment_id, r.score) for r in first.collect()) == [(1, "1"), (2, "2"), (3, "3"), (4, "4")]
 
     everything = spark.createDataFrame(batches[0] + batches[1], RAW_COMMENT_SCHEMA)
@@ -73,13 +73,30 @@ def test_daily_mentions_skip_repeats_and_late_rows(spark, workdir):
     first_out = f"{workdir}/first"
     s = jobs.read_stream_parquet(spark, f"{src}/*", RAW_COMMENT_SCHEMA)
     jobs.run_to_completion(jobs.start_first_arrivals(s, first_out, f"{workdir}/ck1"))
-    from langmood.streaming.sinks import VersionedResult
-
-    counted = jobs.counted_comments(jobs.read_stream_parquet(spark, first_out, RAW_COMMENT_SCHEMA), VOCAB)
+    counted = jobs.counted_comments(jobs.read_stream_parquet(spark, f"{first_out}/*", RAW_COMMENT_SCHEMA), VOCAB)
     result = VersionedResult(f"{workdir}/daily", ["language", "day"])
     jobs.run_to_completion(jobs.start_merged(jobs.daily_mentions(counted), result, f"{workdir}/ck2"))
     got = sorted((r.language, str(r.day), r.mentions) for r in result.read(spark).collect())
     # comment 3 arrived five days after creation, comment 2 counts by its
     # first arrival, and comment 4 is not in a listed community
     assert got == [("java", "2010-01-01", 1), ("scala", "2010-01-01", 1)]
-    assert ingest is not None
+
+
+def test_future_dated_and_extreme_comments_drop_no_others(spark, workdir):
+    day = dt.timedelta(days=1)
+    row = lambda i, created, at: (i, "a.2010", "scala", "u", str(created), "1", "0", "I love Scala!", at)
+    # made-up arrivals: one dated 2030, one at the end of 64 bits, then normal ones, one of them late
+    first = [row(1, 1893456000, T0), row(2, 2**63 - 1, T0), row(3, -(2**63), T0)]
+    later = [row(4, 1262347200, T0 + day), row(5, 1262347200, T0 + 9 * day)]
+    older = [row(6, 1261000000, T0 - 2 * day)]
+    src = f"{workdir}/in"
+    daily, late = VersionedResult(f"{workdir}/daily", ["language", "day"]), f"{workdir}/late"
+    for i, rows in enumerate((first, later, older)):
+        _write(spark, src, i, rows)
+        stream = lambda path: jobs.read_stream_parquet(spark, path, RAW_COMMENT_SCHEMA)
+        jobs.run_to_completion(jobs.start_first_arrivals(stream(f"{src}/*"), f"{workdir}/first", f"{workdir}/ck1"))
+        counted = jobs.counted_comments(stream(f"{workdir}/first/*"), VOCAB)
+        jobs.run_to_completion(jobs.start_merged(jobs.daily_mentions(counted), daily, f"{workdir}/ck2"))
+        jobs.run_to_completion(jobs.start_late_comments(stream(f"{src}/*"), late, f"{workdir}/ck3"))
+    assert sorted((str(r.day), r.mentions) for r in daily.read(spark).collect()) == [("2010-01-01", 1), ("2030-01-01", 1)]
+    assert sorted(r.comment_id for r in spark.read.parquet(late).collect()) == [3, 5, 6]
