@@ -88,11 +88,12 @@ def train_models(docs: DataFrame) -> str:
         def flush():
             rows = []
             for target, found in waiting.items():
-                if not found:
-                    continue
                 classes = np.sort(np.concatenate(found))
+                if not len(classes):
+                    continue
                 blocks, starts = np.unique(classes // _BLOCK, return_index=True)
                 rows += [(int(b), target, _gaps(part - b * _BLOCK)) for b, part in zip(blocks, np.split(classes, starts[1:]), strict=True)]
+            for found in waiting.values():
                 found.clear()
             columns = zip(*rows, strict=True)
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), pa.binary()), strict=True)], ["block", "target", "classes"])
