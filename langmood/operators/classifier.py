@@ -6,7 +6,7 @@ logistic regression with a light L1 penalty (on labelled sentences word
 bigrams and a stronger L2 penalty both scored lower on held-out data). It trains on the labelled ``train``
 sentences only and is saved so that the import can score with it.
 
-``model_sentence_classes`` scores the sentences of comments with any fitted
+``with_sentence_classes`` scores the sentences of comments with any fitted
 Spark ML model that reads a ``sentence`` column and writes ``prediction``:
 sentences are exploded with their position, scored in one distributed
 ``transform`` and folded back per comment in order.
@@ -69,19 +69,18 @@ def predict_classes(model: Transformer, sentences: DataFrame, key: str = "senten
     )
 
 
-def model_sentence_classes(rows: DataFrame, model: Transformer, key: str = "_row") -> DataFrame:
-    """``rows(key, body)`` -> ``(key, sentence_classes)`` scored by ``model``;
-    a body without sentences gets an empty array."""
-    sentences = rows.select(key, F.posexplode(split_sentences("body")).alias("position", "sentence"))
-    scored = model.transform(sentences).select(
-        key, "position", F.col("prediction").cast("int").alias("c")
-    )
-    folded = scored.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("position", "c"))).alias("_pc")
-    )
-    return rows.select(key).join(folded, key, "left").select(
-        key,
-        F.coalesce(F.transform("_pc", lambda x: x["c"]), F.array().cast("array<int>")).alias(
-            "sentence_classes"
-        ),
+def with_sentence_classes(comments: DataFrame, model: Transformer) -> DataFrame:
+    """``comments`` with ``sentence_classes`` by ``model`` instead of ``body``.
+
+    The other columns travel with each sentence and are folded back by one
+    grouping, so the input is read once and classes stay with their comment.
+    Comments without a sentence are dropped; those that name a keyword have one.
+    """
+    others = [c for c in comments.columns if c != "body"]
+    rows = comments.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_comment"), "body")
+    sentences = rows.select("_row", "_comment", F.posexplode(split_sentences("body")).alias("position", "sentence"))
+    scored = F.struct("position", F.col("prediction").cast("int").alias("class"))
+    folded = model.transform(sentences).groupBy("_row").agg(
+        F.first("_comment").alias("_comment"), F.array_sort(F.collect_list(scored))["class"].alias("sentence_classes")
     )
+    return folded.select("_comment.*", "sentence_classes")

@@ -246,13 +246,10 @@ def import_funnel_counts(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
 def annotate_comments_with_model(raw: DataFrame, vocab: Vocabulary, model) -> DataFrame:
     """``annotate_comments`` with sentence classes from a fitted Spark ML
     model (reading ``sentence``, writing ``prediction``) instead of the
-    lexicon. Each kept row gets a row id, its sentences are scored in one
-    distributed transform and the classes are joined back by that id."""
-    from langmood.operators.classifier import model_sentence_classes
+    lexicon."""
+    from langmood.operators.classifier import with_sentence_classes
 
-    kept = importable_rows(raw, vocab).withColumn("_row", F.monotonically_increasing_id())
-    classes = model_sentence_classes(kept.select("_row", "body"), model)
-    return kept.join(classes, "_row", "inner").select(
+    kept = importable_rows(raw, vocab).select(
         "comment_id",
         "source_table",
         F.lower("subreddit").alias("subreddit"),
@@ -261,6 +258,8 @@ def annotate_comments_with_model(raw: DataFrame, vocab: Vocabulary, model) -> Da
         parse_long("score").alias("score"),
         parse_long("gilded").alias("gilded"),
         "keywords",
-        "sentence_classes",
         "ingested_at",
+        "body",
     )
+    annotated = with_sentence_classes(kept, model)
+    return annotated.select(*[c for c in annotated.columns if c != "ingested_at"], "ingested_at")

@@ -3,8 +3,8 @@ sentences, sentence classes, over-long sentences and lexicon coverage.
 
 Raw rows that share ``(comment_id, ingested_at)`` are copies of each other,
 so these tables work on one row per such pair. Only the key and the body
-enter that de-duplication shuffle, and the partial aggregate drops repeats
-before the exchange.
+enter that de-duplication shuffle. Repeats are few, so rows are dealt out by
+key first and sorted once, after the exchange.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ KEY = ["comment_id", "ingested_at"]
 
 def distinct_bodies(raw: DataFrame, *extra: str) -> DataFrame:
     """One row per ``(comment_id, ingested_at)`` with a non-null body."""
-    return raw.where(F.col("body").isNotNull()).select(*KEY, "body", *extra).dropDuplicates(KEY)
+    return raw.where(F.col("body").isNotNull()).select(*KEY, "body", *extra).repartition(*KEY).dropDuplicates(KEY)
 
 
 def tokenize_text(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from langmood.operators import ingest, mentions
 from langmood.plans.tables import Tables
 from langmood.schemas import STORED_COLUMNS
 from langmood.session import run_dir
-from langmood.sources.store import scan_stored, write_table_dirs
+from langmood.sources.store import completed_tables, scan_stored, write_table_dirs
 from langmood.vocabulary import Vocabulary
 
 
@@ -63,7 +63,7 @@ def import_tables(
 
     Two sources mapping to one table name are rejected before any write. In
     the default mode an existing table directory fails the import before
-    anything is written; ``mode="resume"`` writes only tables whose
+    anything is written; ``mode="resume"`` reads and writes only tables whose
     directory is missing or incomplete.
     """
     tables = list(tables) if tables is not None else source_tables(raw)
@@ -73,6 +73,9 @@ def import_tables(
         if name in names.values():
             raise ValueError(f"source tables {sorted(k for k, v in names.items() if v == name) + [t]} share table name {name!r}")
         names[t] = name
+    if mode == "resume":
+        done = set(completed_tables(raw.sparkSession, store_root))
+        tables = [t for t in tables if names[t] not in done]
     subset = raw.where(F.col("source_table").isin(tables))
     annotated = ingest.annotate_comments(subset, vocab, strict=strict, classes=classes)
     stored = to_stored(annotated, table_name_col(F.col("source_table")))

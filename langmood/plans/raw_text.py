@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from langmood.operators import ingest, mentions, sentences
 from langmood.plans.tables import Tables
 from langmood.session import run_dir
+from langmood.sources.store import current_report_path, publish_report
 
 
 def scan_raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +74,21 @@ def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.duplicate_raw_rows(Tables(spark, tables_dir).raw_comments())
 
 
-def latest_comment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.latest_versions(Tables(spark, tables_dir).raw_comments())
+def upsert_latest(arrivals: DataFrame, root: str, name: str = "latest_comments") -> DataFrame:
+    """Merge ``arrivals`` into the stored table of latest comment versions.
+
+    The merged table is committed as a new version, so readers see the state
+    before or after the merge and a failed run can be repeated.
+    """
+    spark = arrivals.sparkSession
+    current = current_report_path(spark, root, name)
+    merged = ingest.merge_latest(spark.read.parquet(current), arrivals) if current else ingest.latest_versions(arrivals)
+    return spark.read.parquet(publish_report(merged, root, name))
+
+
+def latest_comment_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The newest version of every comment, merged into the table kept under ``root``."""
+    return upsert_latest(Tables(spark, tables_dir).raw_comments(), root or run_dir(spark, "latest"))
 
 
 def import_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

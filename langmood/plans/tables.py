@@ -14,8 +14,8 @@ from langmood.vocabulary import Vocabulary, read_vocabulary
 
 VOCABULARY_TABLES = ("language_terms", "community_list", "sentiment_lexicon")
 
-# Vocabularies keyed by their files' path, length and modification time, so a
-# changed file is read again.
+# Vocabularies keyed by path, length and modification time of each of their
+# files, so a table with any changed file is read again.
 _VOCABULARY_CACHE: dict[tuple, Vocabulary] = {}
 
 
@@ -42,10 +42,7 @@ class Tables:
         return read_store_table(self.spark, self.path("comment_store"))
 
     def _signature(self, name: str) -> tuple:
-        status = FileSystem(self.spark, self.path(name))
-        p = status._path(self.path(name))
-        st = status._fs.getFileStatus(p)
-        return (self.path(name), int(st.getLen()), int(st.getModificationTime()))
+        return tuple(FileSystem(self.spark, self.path(name)).list_files(self.path(name)))
 
     @cached_property
     def vocabulary(self) -> Vocabulary:

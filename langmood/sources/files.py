@@ -37,6 +37,11 @@ class FileSystem:
                 names.append(name)
         return sorted(names)
 
+    def list_files(self, p: str) -> list[tuple[str, int, int]]:
+        """Path, length and modification time of a file or a directory's entries."""
+        found = self._fs.listStatus(self._path(p))
+        return sorted((str(s.getPath()), int(s.getLen()), int(s.getModificationTime())) for s in found)
+
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 

@@ -4,8 +4,9 @@ report publishing and JSON export parsing."""
 import pytest
 from pyspark.sql import functions as F
 
-from langmood.operators.ingest import duplicate_raw_rows
+from langmood.operators.ingest import annotate_comments, annotate_comments_with_model, duplicate_raw_rows
 from langmood.plans import importer
+from langmood.plans.raw_text import upsert_latest
 from langmood.schemas import RAW_COMMENT_SCHEMA
 from langmood.sources.store import (
     TableExistsError,
@@ -122,8 +123,6 @@ def test_json_export_lines(spark):
     df = spark.createDataFrame(lines, "export_file string, line_no bigint, record string")
     good, bad = importer.parse_export_lines(df, "exports")
     assert sorted(r.line_no for r in bad.collect()) == [7, 8]
-    from langmood.operators.ingest import annotate_comments
-
     kept = annotate_comments(good, VOCAB).select("subreddit", "author", "created_utc", "score").collect()
     assert sorted(tuple(r) for r in kept) == [
         ("scala", "a", 1262304000, 5),
@@ -156,3 +155,36 @@ def test_duplicates_tell_null_from_value(spark):
     rows = [(1, None, "0"), (1, "0", None), (2, None, None), (2, None, None)]
     raw = spark.createDataFrame(rows, "comment_id long, score string, gilded string").withColumn("ingested_at", F.lit(0))
     assert [tuple(r) for r in duplicate_raw_rows(raw).collect()] == [(2, 0, 2)]
+
+
+def test_resume_does_not_read_finished_tables(spark, workdir):
+    root = f"{workdir}/store"
+    importer.import_tables(raw_rows(spark, [("p:d.1", "scala", "1", "Scala.")]), VOCAB, root)
+    # the finished table's source now holds a row that would fail a strict import
+    later = raw_rows(spark, [("p:d.1", "scala", "bad", "Scala."), ("p:d.2", "java", "2", "Java.")])
+    assert importer.import_tables(later, VOCAB, root, mode="resume", strict=True) == ["2"]
+    assert sorted((r.table_name, r.score) for r in scan_stored(spark, root).collect()) == [("1", 1), ("2", 2)]
+
+
+def test_latest_versions_merged_in_any_order(spark, workdir):
+    rows = [(1, 10, "a"), (1, 30, "c"), (2, 10, "x"), (1, 20, "b"), (3, 5, None), (2, 40, "y"), (2, 40, "y")]
+    schema = "comment_id long, ingested_at long, body string"
+    for k, order in enumerate(([0, 1, 2, 3, 4, 5, 6], [5, 1, 4, 0, 6, 3, 2])):
+        for batch in (order[:3], order[3:5], order[5:]):
+            merged = upsert_latest(spark.createDataFrame([rows[i] for i in batch], schema), f"{workdir}/{k}")
+        assert sorted(tuple(r) for r in merged.collect()) == [(1, 30, "c"), (2, 40, "y"), (3, 5, None)]
+
+
+class ClassFromDigit:
+    """Stands in for a fitted model: a sentence's class is the digit in it."""
+
+    def transform(self, sentences):
+        return sentences.withColumn("prediction", F.regexp_extract("sentence", "[0-4]", 0).cast("double"))
+
+
+def test_model_classes_stay_with_their_comments(spark):
+    bodies = [f"Scala {i % 5}. Java {(i + 1) % 5}! Go {(i * 2) % 5}." for i in range(40)]
+    raw = raw_rows(spark, [("p:d.1", "Scala", str(i), body) for i, body in enumerate(bodies)]).repartition(7)
+    got = annotate_comments_with_model(raw, VOCAB, ClassFromDigit())
+    assert got.columns == annotate_comments(raw, VOCAB).columns
+    assert {r.comment_id: r.sentence_classes for r in got.collect()} == {i: [i % 5, (i + 1) % 5, i * 2 % 5] for i in range(40)}
