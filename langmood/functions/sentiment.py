@@ -25,29 +25,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lexicon_map(lexicon: Mapping[str, int]) -> Column:
-    """A map literal word -> weight."""
-    if not lexicon:
-        return F.create_map().cast("map<string,int>")
-    items = sorted(lexicon.items())
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k, _ in items]),
-        F.array(*[F.lit(int(v)) for _, v in items]),
-    )
-
-
-# Above this many distinct weights the lookup uses a map literal instead of
-# one hash-set test per weight.
-MAX_WEIGHT_SETS = 16
-
-
 def lexicon_weight(token: Column, lexicon: Mapping[str, int]) -> Column:
     """Weight of one token, 0 when absent.
 
     Words are grouped by weight and each group is tested with ``isin``,
     which Spark evaluates as a hash-set lookup (``InSet``), so the cost per
-    token does not grow with the lexicon. A lexicon with very many distinct
-    weights falls back to a map literal.
+    token does not grow with the lexicon, only with its distinct weights.
     """
     by_weight: dict[int, list[str]] = {}
     for word, weight in lexicon.items():
@@ -55,8 +38,6 @@ def lexicon_weight(token: Column, lexicon: Mapping[str, int]) -> Column:
             by_weight.setdefault(int(weight), []).append(word)
     if not by_weight:
         return F.lit(0)
-    if len(by_weight) > MAX_WEIGHT_SETS:
-        return F.coalesce(F.try_element_at(lexicon_map(lexicon), token), F.lit(0))
     out = None
     for weight, words in sorted(by_weight.items()):
         cond = token.isin(sorted(words))

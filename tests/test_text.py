@@ -81,3 +81,9 @@ def test_negators_flip_next_weight_only(spark):
     got = _eval(spark, ["not not good.", "never bad, good.", "no."], sentence_classes("body", LEXICON))
     # only the token right before counts: "not good" is negated once
     assert got == [[1], [4], [2]]
+
+
+def test_lexicon_with_many_distinct_weights(spark):
+    lexicon = {f"w{i}": i - 30 for i in range(60)}
+    got = _eval(spark, ["w31.", "w29.", "w59 w1.", "not w32.", "w30."], sentence_classes("body", lexicon))
+    assert got == [[3], [1], [2], [0], [2]]
