@@ -2,9 +2,11 @@
 report publishing.
 
 Layout: ``<root>/<table_name>/part-*.parquet`` in the stored layout (the
-seven stored columns; the table name is the directory). A table directory
-is created by a single rename after all of its files are written, and then
-gets a ``_SUCCESS`` marker, so a directory with the marker is complete.
+seven stored columns; the table name, percent-encoded where needed, is the
+directory). A table directory is created by a single rename after all of its
+files and its ``_SUCCESS`` marker are written. A replaced table is first moved
+aside to a hidden ``_replaced-*`` directory, which is left to the operator's
+retention policy.
 
 Reports are versioned: ``<root>/<name>/v<millis>-<id>/`` is written by one
 Spark job whose ``_SUCCESS`` marker commits it, and readers take the newest
@@ -15,10 +17,11 @@ place for the operator's retention policy to remove.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Iterable
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +34,28 @@ class TableExistsError(RuntimeError):
     """A stored table directory already exists and may not be overwritten."""
 
 
+def directory_of(table: str) -> str:
+    """Directory name of a table, readable whatever characters its name has.
+
+    Characters that paths or globs treat specially are percent-encoded, and so
+    is the first one of names that would be hidden or taken for a stream's
+    batch folder.
+    """
+    if not table:
+        raise ValueError("a stored table needs a name")
+    name = quote(table, safe="")
+    if name.startswith(("_", ".")) or re.fullmatch("batch-[0-9]+", name):
+        name = f"%{ord(name[0]):02X}{name[1:]}"
+    return name
+
+
 def _table_name_from_path(path_col):
-    # ".../<root>/<table_name>/part-x.parquet" or, for tables appended by a
-    # stream, ".../<root>/<table_name>/batch-<id>/part-x.parquet"
-    return F.url_decode(F.regexp_extract(path_col, r"([^/]+)/(?:batch-[0-9]+/)?[^/]+$", 1))
+    # ".../<root>/<directory>/part-x.parquet" or, for tables appended by a
+    # stream, ".../<root>/<directory>/batch-<id>/part-x.parquet"
+    directory = F.regexp_extract(path_col, r"([^/]+)/(?:batch-[0-9]+/)?[^/]+$", 1)
+    # the path is itself encoded, so names are decoded twice; "+" is no space
+    decoded = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    return decoded(decoded(directory))
 
 
 def scan_stored(spark: SparkSession, root: str, tables: Iterable[str] | None = None) -> DataFrame:
@@ -46,7 +67,7 @@ def scan_stored(spark: SparkSession, root: str, tables: Iterable[str] | None = N
     """
     root = root.rstrip("/")
     fs = FileSystem(spark, root)
-    names = sorted(set(tables)) if tables is not None else fs.list_dirs(root)
+    names = sorted({directory_of(t) for t in tables}) if tables is not None else fs.list_dirs(root)
     if not names:
         return spark.createDataFrame([], STORED_SCHEMA).withColumn("table_name", F.lit(None).cast("string"))
     paths = [f"{root}/{n}" for n in names]
@@ -61,7 +82,7 @@ def read_store_table(spark: SparkSession, path: str) -> DataFrame:
 
 def completed_tables(spark: SparkSession, root: str) -> list[str]:
     fs = FileSystem(spark, root)
-    return [n for n in fs.list_dirs(root) if fs.is_complete(f"{root.rstrip('/')}/{n}")]
+    return [unquote(n) for n in fs.list_dirs(root) if fs.is_complete(f"{root.rstrip('/')}/{n}")]
 
 
 def write_table_dirs(
@@ -75,7 +96,8 @@ def write_table_dirs(
     ``table_names`` lists every table the rows may carry; it is checked up
     front, so an existing directory fails the call before anything is
     written ("errorifexists") or is skipped ("ignore"); "overwrite"
-    replaces the directories it writes; "resume" skips complete directories
+    replaces the directories it writes, each by renames only, so that readers
+    never see part of a table; "resume" skips complete directories
     and replaces incomplete ones (left by an interrupted run). All tables are written by a single
     Spark job into a hidden staging folder, then each table directory is
     moved into place and marked complete. Returns the tables written.
@@ -86,13 +108,14 @@ def write_table_dirs(
     root = root.rstrip("/")
     fs = FileSystem(spark, root)
     names = list(dict.fromkeys(table_names))
-    existing = [n for n in names if fs.exists(f"{root}/{n}")]
+    targets = {n: f"{root}/{directory_of(n)}" for n in names}
+    existing = [n for n in names if fs.exists(targets[n])]
     if existing and mode in ("errorifexists", "error"):
         raise TableExistsError(f"table directories already exist under {root}: {existing}")
     if mode == "ignore":
         names = [n for n in names if n not in existing]
     if mode == "resume":
-        names = [n for n in names if not fs.is_complete(f"{root}/{n}")]
+        names = [n for n in names if not fs.is_complete(targets[n])]
     if not names:
         return []
 
@@ -104,22 +127,16 @@ def write_table_dirs(
         .parquet(staging)
     )
     written = {unquote(d.split("=", 1)[1]): f"{staging}/{d}" for d in _partition_dirs(fs, staging)}
-    for name in names:
-        target = f"{root}/{name}"
-        src = written.get(name)
+    for number, name in enumerate(names):
+        target, src = targets[name], written.get(name)
         if src is None:
             # a table with no kept rows is still stored, as an empty directory
-            spark.createDataFrame([], STORED_SCHEMA).write.mode(
-                "overwrite" if mode in ("overwrite", "resume") else "errorifexists"
-            ).parquet(target)
-            continue
+            src = f"{staging}/empty-{number}"
+            spark.createDataFrame([], STORED_SCHEMA).write.parquet(src)
+        fs.touch(f"{src}/{SUCCESS_MARKER}")
         if fs.exists(target):
-            # replaced through Spark's overwrite save mode ("overwrite", or an
-            # incomplete directory under "resume")
-            spark.read.schema(STORED_SCHEMA).parquet(src).write.mode("overwrite").parquet(target)
-        else:
-            fs.rename(src, target)
-            fs.touch(f"{target}/{SUCCESS_MARKER}")
+            fs.rename(target, f"{root}/_replaced-{uuid.uuid4().hex}")
+        fs.rename(src, target)
     fs.delete_own(staging)
     return names
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from langmood.operators.ingest import first_versions
 from langmood.schemas import STORED_COLUMNS
 from langmood.sources.files import SUCCESS_MARKER, FileSystem
+from langmood.sources.store import directory_of
 
 VERSION_PREFIX = "version-"
 
@@ -106,7 +107,7 @@ class BatchTableDirs:
             name = status.getPath().getName()
             if not (status.isDirectory() and name.startswith("table_name=")):
                 continue
-            table = unquote(name.split("=", 1)[1])
+            table = directory_of(unquote(name.split("=", 1)[1]))
             target = f"{self.root}/{table}/batch-{batch_id:020d}"
             fs.mkdirs(f"{self.root}/{table}")
             if fs.exists(target):

@@ -10,6 +10,7 @@ from langmood.plans.raw_text import upsert_latest
 from langmood.schemas import RAW_COMMENT_SCHEMA
 from langmood.sources.store import (
     TableExistsError,
+    completed_tables,
     publish_report,
     read_report,
     scan_stored,
@@ -107,6 +108,25 @@ def test_sink_round_trip(spark, workdir):
     assert back == sorted(rows)
 
 
+@pytest.mark.parametrize("mode", ["errorifexists", "overwrite"])
+def test_any_table_name_reads_back(spark, workdir, mode):
+    names = ["a+b", "_x", ".y", "ok", "batch-1", "50% of é", "a b", "a%2Bb", "x=1", "[z]*"]
+    df = spark.createDataFrame([("scala", "a", i, 2, 0, "scala", "4", n) for i, n in enumerate(names)], "subreddit string, author string, createdTimestamp bigint, score bigint, timesGilded bigint, keywordList string, sentiment string, table_name string")
+    for _ in range(1 + (mode == "overwrite")):
+        write_table_dirs(df, f"{workdir}/s", [*names, "none"], mode=mode)
+    assert {r.createdTimestamp: r.table_name for r in scan_stored(spark, f"{workdir}/s").collect()} == dict(enumerate(names))
+    assert [r.table_name for r in scan_stored(spark, f"{workdir}/s", ["_x", "none"]).collect()] == ["_x"]
+    assert sorted(completed_tables(spark, f"{workdir}/s")) == sorted([*names, "none"])
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, workdir):
+    root = f"{workdir}/store"
+    importer.import_tables(raw_rows(spark, [("p:d.1", "scala", "1", "Scala.")]), VOCAB, root)
+    with pytest.raises(Exception):
+        importer.import_tables(raw_rows(spark, [("p:d.1", "scala", "bad", "Scala.")]), VOCAB, root, mode="overwrite", strict=True)
+    assert [r.score for r in scan_stored(spark, root).collect()] == [1]
+
+
 def test_json_export_lines(spark):
     # made-up export lines covering quoted and bare numbers, bad fields and broken JSON
     lines = [
