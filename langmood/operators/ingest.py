@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from langmood.functions.numbers import is_long_text, parse_long
 from langmood.functions.sentiment import MAX_SENTENCE_TOKENS, class_of_tokens
-from langmood.functions.text import extract_keywords, keep_terms, split_sentences, tokenize_lowered
+from langmood.functions.text import keep_terms, split_sentences, tokenize, tokenize_lowered
 from langmood.vocabulary import Vocabulary
 
 NUMERIC_FIELDS = ("created_utc", "score", "gilded")
@@ -55,12 +55,28 @@ def valid_fields() -> Column:
     return ok
 
 
+def with_keywords(df: DataFrame, tokens: Column, terms, text: str = "body") -> DataFrame:
+    """Adds ``keywords``: those of ``tokens`` that are a term, in order.
+
+    ``terms`` is a list, matched inside each task, or a DataFrame ``term`` of
+    any size, joined with the tokens. Equal texts have equal keywords, so the
+    join works on texts by their hash and repeated ones are reduced before
+    the exchange; ``text`` names the column that the tokens come from. A
+    stream needs a list.
+    """
+    if not isinstance(terms, DataFrame):
+        return df.withColumn("keywords", keep_terms(tokens, terms))
+    key = F.sha2(text, 256).alias("_text")
+    used = df.select(key, F.posexplode(tokens).alias("at", "term")).join(terms.distinct(), "term")
+    found = used.groupBy("_text").agg(F.sort_array(F.collect_set(F.struct("at", "term")))["term"].alias("keywords"))
+    joined = df.withColumn("_text", key).join(found, "_text", "left").drop("_text")
+    return joined.withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>")))
+
+
 def filter_has_keyword(raw: DataFrame, communities, terms) -> DataFrame:
     """Listed-community raw rows whose body names a keyword, with ``keywords``."""
     listed = filter_subreddit_allowlist(raw, communities).where(F.col("body").isNotNull())
-    return listed.withColumn("keywords", extract_keywords("body", terms)).where(
-        F.size("keywords") > 0
-    )
+    return with_keywords(listed, tokenize("body"), terms).where(F.size("keywords") > 0)
 
 
 def sentence_tokens(body: Column) -> Column:
@@ -79,12 +95,6 @@ def with_sentence_tokens(df: DataFrame) -> DataFrame:
     return df.select("*", F.explode(F.array(sentence_tokens(F.col("body")))).alias("_toks"))
 
 
-def keywords_of_sentence_tokens(toks: Column, terms) -> Column:
-    """Keywords from per-sentence tokens: tokens never span a sentence
-    break, so these equal the keywords of the whole body's tokens."""
-    return keep_terms(F.flatten(toks), terms)
-
-
 def annotate_comments(
     raw: DataFrame,
     vocab: Vocabulary,
@@ -108,9 +118,8 @@ def annotate_comments(
     if not strict:
         listed = listed.where(valid_fields())
     tokenized = with_sentence_tokens(listed)
-    checked = tokenized.withColumn(
-        "keywords", keywords_of_sentence_tokens(F.col("_toks"), vocab.terms)
-    ).where(F.size("keywords") > 0)
+    # tokens never span a sentence break, so these are the whole body's keywords
+    checked = with_keywords(tokenized, F.flatten("_toks"), vocab.terms).where(F.size("keywords") > 0)
     if strict:
         checked = checked.withColumn(
             "keywords",
@@ -146,12 +155,8 @@ def importable_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
         & F.col("body").isNotNull()
         & valid_fields()
     )
-    return (
-        with_sentence_tokens(listed)
-        .withColumn("keywords", keywords_of_sentence_tokens(F.col("_toks"), vocab.terms))
-        .where(F.size("keywords") > 0)
-        .drop("_toks")
-    )
+    tokenized = with_sentence_tokens(listed)
+    return with_keywords(tokenized, F.flatten("_toks"), vocab.terms).where(F.size("keywords") > 0).drop("_toks")
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:
@@ -215,13 +220,9 @@ def merge_latest(current: DataFrame, arrivals: DataFrame) -> DataFrame:
 def import_funnel_counts(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Per source table, rows passing each import stage, in one scan."""
     listed = listed_community(F.col("subreddit"), vocab.communities)
-    has_keyword = (
-        listed
-        & F.col("body").isNotNull()
-        & (F.size(extract_keywords("body", vocab.terms)) > 0)
-    )
+    has_keyword = listed & F.col("body").isNotNull() & (F.size("keywords") > 0)
     # flags are computed once per row, then counted per table
-    flags = raw.select(
+    flags = with_keywords(raw, tokenize("body"), vocab.terms).select(
         "source_table",
         listed.alias("listed"),
         has_keyword.alias("keyword"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langmood.functions.lists import decode_strings
+from langmood.operators.ingest import with_keywords
 from langmood.schemas import STORED_COLUMNS
 
 CLASS_LIST_PATTERN = r"\A[0-4](,[0-4])*\z"
@@ -14,17 +15,17 @@ CLASS_LIST_PATTERN = r"\A[0-4](,[0-4])*\z"
 def validate_stored_comments(stored: DataFrame, communities, terms) -> DataFrame:
     """Stored rows breaking a rule, with the first rule broken:
     unknown_subreddit, empty_keywords, unknown_keyword, bad_class."""
-    term_list = sorted(set(terms))
-    keywords = decode_strings("keywordList")
+    listed = decode_strings("keywordList")
+    known = with_keywords(stored, listed, terms, text="keywordList")
     reason = (
         F.when(~F.col("subreddit").isin(sorted(set(communities))), "unknown_subreddit")
         .when(F.col("keywordList") == "", "empty_keywords")
-        .when(F.exists(keywords, lambda k: ~k.isin(term_list)), "unknown_keyword")
+        .when(F.size("keywords") < F.size(listed), "unknown_keyword")
         .when(
             (F.col("sentiment") != "") & ~F.col("sentiment").rlike(CLASS_LIST_PATTERN), "bad_class"
         )
     )
-    return stored.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return known.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("keywords")
 
 
 def stored_table_inventory(stored: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from langmood.functions.sentiment import MAX_SENTENCE_TOKENS, NEUTRAL, class_of_tokens
-from langmood.functions.text import keep_terms, split_sentences, tokenize, tokenize_lowered
+from langmood.functions.text import split_sentences, tokenize, tokenize_lowered
+from langmood.operators.ingest import with_keywords
 
 KEY = ["comment_id", "ingested_at"]
 
@@ -31,7 +32,7 @@ def tokenize_text(raw: DataFrame) -> DataFrame:
 
 
 def keywords_per_body(raw: DataFrame, terms) -> DataFrame:
-    bodies = distinct_bodies(raw).select(*KEY, keep_terms(tokenize("body"), terms).alias("keywords"))
+    bodies = with_keywords(distinct_bodies(raw), tokenize("body"), terms)
     return bodies.select(*KEY, "keywords", F.size("keywords").alias("n_keywords"))
 
 

@@ -56,5 +56,6 @@ class Tables:
                 communities_path=self.path("community_list"),
                 lexicon_path=self.path("sentiment_lexicon"),
             )
-            _VOCABULARY_CACHE[key] = vocab
+            if not isinstance(vocab.terms, DataFrame):  # a DataFrame lives with its session
+                _VOCABULARY_CACHE[key] = vocab
         return vocab

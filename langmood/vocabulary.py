@@ -1,12 +1,12 @@
 """Vocabularies: the keyword terms, the kept communities, the language
 cohorts and the sentiment lexicon.
 
-Every job takes them as parameters. They are small, fixed-size tables, so
-they are read once (with a hard size check) and inlined into the plan as
-hash-set literals: each task then matches tokens against an in-memory set
-with no join and no shuffle. A vocabulary above the inline bound
-(``MAX_INLINE_ENTRIES``) is refused with a clear error instead of silently
-shipping an unbounded table to every task.
+Every job takes them as parameters. Usually they are small tables, so
+they are read once and inlined into the plan as hash-set literals: each task
+then matches tokens against an in-memory set with no join and no shuffle.
+Keyword terms above the inline bound (``MAX_INLINE_ENTRIES``), such as names
+of products or persons, stay a table and are joined with the tokens instead.
+Communities and lexicons above it are refused with a clear error.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ MAX_INLINE_ENTRIES = 100_000
 class Vocabulary:
     """Keyword terms, communities, cohorts and lexicon used by one job."""
 
-    terms: tuple[str, ...] = DEFAULT_LANGUAGES
+    #: A one-column DataFrame ``term`` where there are too many to inline.
+    terms: tuple[str, ...] | DataFrame = DEFAULT_LANGUAGES
     communities: tuple[str, ...] = DEFAULT_COMMUNITIES
     cohorts: dict[str, tuple[str, ...]] = field(default_factory=lambda: dict(DEFAULT_COHORTS))
     lexicon: dict[str, int] = field(default_factory=dict)
@@ -82,10 +83,18 @@ def collect_bounded(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> list:
     return rows
 
 
-def terms_from_table(df: DataFrame) -> tuple[tuple[str, ...], dict[str, tuple[str, ...]]]:
-    """Terms and cohorts from a ``(term, cohort)`` table; cohort may be null."""
-    rows = collect_bounded(df.select("term", "cohort").where("term IS NOT NULL"))
-    terms = tuple(sorted({r["term"] for r in rows}))
+def terms_from_table(df: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> tuple[tuple[str, ...] | DataFrame, dict[str, tuple[str, ...]]]:
+    """Terms and cohorts from a ``(term, cohort)`` table; cohort may be null.
+
+    More than ``limit`` terms stay a DataFrame; cohorts are always inlined.
+    """
+    named = df.select("term", "cohort").where("term IS NOT NULL")
+    rows = named.limit(limit + 1).collect()
+    if len(rows) > limit:
+        terms = named.select("term").distinct()
+        rows = collect_bounded(named.where("cohort IS NOT NULL"), limit)
+    else:
+        terms = tuple(sorted({r["term"] for r in rows}))
     cohorts: dict[str, list[str]] = {}
     for r in rows:
         if r["cohort"] is not None:

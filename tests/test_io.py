@@ -4,7 +4,9 @@ report publishing and JSON export parsing."""
 import pytest
 from pyspark.sql import functions as F
 
-from langmood.operators.ingest import annotate_comments, annotate_comments_with_model, duplicate_raw_rows
+from langmood.operators.ingest import annotate_comments, annotate_comments_with_model, duplicate_raw_rows, filter_has_keyword, import_funnel_counts
+from langmood.operators.quality import validate_stored_comments
+from langmood.operators.sentences import keywords_per_body
 from langmood.plans import importer
 from langmood.plans.raw_text import upsert_latest
 from langmood.schemas import RAW_COMMENT_SCHEMA
@@ -16,7 +18,7 @@ from langmood.sources.store import (
     scan_stored,
     write_table_dirs,
 )
-from langmood.vocabulary import Vocabulary
+from langmood.vocabulary import Vocabulary, terms_from_table
 
 VOCAB = Vocabulary(lexicon={"love": 2, "hate": -2, "slow": -1})
 
@@ -171,6 +173,26 @@ def test_export_lines_hold_exactly_one_object(spark):
     assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7]
 
 
+def test_terms_too_many_to_inline_are_joined(spark):
+    bodies = ["Scala and Java. Java!", "Java, scala", None, "", "nothing here", "Scala and Java. Java!", "node.js c++ C#. scala-java"]
+    raw = raw_rows(spark, [("p:d.1", "Scala", str(i), body) for i, body in enumerate(bodies)])
+    known = ["scala", "java", "c++", "c#", "node.js"]
+    table = spark.range(120_000).selectExpr("concat('name', id) AS term").union(spark.createDataFrame([(t,) for t in [*known, "java", None]], "term string"))
+    terms, cohorts = terms_from_table(table.withColumn("cohort", F.when(F.col("term") == "scala", "new")))
+    assert cohorts == {"new": ("scala",)}
+    few, many = (Vocabulary(terms=t, lexicon=VOCAB.lexicon) for t in (tuple(known), terms))
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(annotate_comments(raw, many)) == rows(annotate_comments(raw, few)) and annotate_comments(raw, many).count() == 4
+    assert rows(filter_has_keyword(raw, few.communities, terms)) == rows(filter_has_keyword(raw, few.communities, known))
+    assert rows(import_funnel_counts(raw, many)) == rows(import_funnel_counts(raw, few))
+    assert rows(keywords_per_body(raw, terms)) == rows(keywords_per_body(raw, known))
+    stored = spark.createDataFrame([("scala", "a", 1, 1, 0, k, "2", "t") for k in ("scala,java", "scala,odd", "java,java", "", None, "odd")], "subreddit string, author string, createdTimestamp bigint, score bigint, timesGilded bigint, keywordList string, sentiment string, table_name string")
+    for some in (terms, known):
+        found = validate_stored_comments(stored, ["scala"], some)
+        assert found.columns == [*stored.columns, "reason"]
+        assert sorted((r.keywordList, r.reason) for r in found.collect()) == [("", "empty_keywords"), ("odd", "unknown_keyword"), ("scala,odd", "unknown_keyword")]
+
+
 def test_duplicates_tell_null_from_value(spark):
     rows = [(1, None, "0"), (1, "0", None), (2, None, None), (2, None, None)]
     raw = spark.createDataFrame(rows, "comment_id long, score string, gilded string").withColumn("ingested_at", F.lit(0))
