@@ -27,6 +27,7 @@ CAPACITY = 4096
 SMALLEST_PIECE = 16
 _FIELDS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 _ROWS_AT_ONCE = 20_000
+_TOKENS_AT_ONCE = 4_000_000
 
 
 class _Sequences:
@@ -37,7 +38,7 @@ class _Sequences:
         self.widths = [capacity >> k for k in range(capacity.bit_length()) if capacity >> k >= smallest]
         self.waiting = {width: deque() for width in (*self.widths, 0)}  # 0: rests
         self.tokens = dict.fromkeys(self.waiting, 0)
-        self.rows = []
+        self.rows, self.placed = [], 0
 
     def _close(self, width: int, length: int) -> None:
         """Fill one sequence of ``length`` tokens with waiting pieces of a class."""
@@ -51,6 +52,7 @@ class _Sequences:
             self.rows.append((doc, start, len(ids), zlib.crc32(ids), doc_tokens, self.next_id, offset, *([ids] if self.with_ids else [])))
             offset += len(ids)
         self.tokens[width] -= length
+        self.placed += length
         self.next_id += 1
 
     def _wait(self, width: int, *piece) -> None:
@@ -76,17 +78,22 @@ class _Sequences:
 
     def batch(self) -> pa.RecordBatch:
         columns = list(zip(*self.rows, strict=True))
-        self.rows = []
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns[: len(_FIELDS)]] + [pa.array(c, pa.list_(pa.int64())) for c in columns[len(_FIELDS) :]], [*_FIELDS, "ids"][: len(columns)])
+        self.rows, self.placed = [], 0
+        arrays = [pa.array(c, pa.int64()) for c in columns[: len(_FIELDS)]]
+        for ids in columns[len(_FIELDS) :]:
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))))
+        return pa.record_batch(arrays, [*_FIELDS, "ids"][: len(arrays)])
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = CAPACITY, smallest_piece: int = SMALLEST_PIECE, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = CAPACITY, smallest_piece: int = SMALLEST_PIECE, with_ids: bool = True) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
     A document's tokens are those of its ``text`` (null: none) and ``end_id``.
     ``capacity`` is a power of two. Repeated rows are packed each, a null
     ``doc_id`` stays null, other columns are ignored; an empty table gives no
-    rows. ``with_ids`` adds the ids of each piece.
+    rows. ``ids`` are the piece's tokens; without ``with_ids`` only their
+    length and CRC are given.
     """
     if capacity & (capacity - 1) or not 0 < smallest_piece <= capacity:
         raise ValueError("capacity must be a power of two and smallest_piece lie within it")
@@ -101,16 +108,16 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
                 ends = (offsets + np.arange(len(offsets))).tolist()
                 for k, doc in enumerate(batch["doc_id"][row:end].to_pylist()):
                     sequences.add(doc, ids[ends[k] : ends[k + 1]])
-                if len(sequences.rows) > _ROWS_AT_ONCE:
+                if len(sequences.rows) > _ROWS_AT_ONCE or sequences.placed > _TOKENS_AT_ONCE:
                     yield sequences.batch()
         sequences.finish()
         if sequences.rows:
             yield sequences.batch()
 
-    schema = ", ".join(f"`{name}` long" for name in _FIELDS) + (", ids array<long>" if with_ids else "")
+    schema = ", ".join(f"`{name}` long" for name in _FIELDS) + (", ids array<int>" if with_ids else "")
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), fill, schema)
 
 
 def packed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 4096 tokens."""
-    return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_file("word_bpe_49k.json"))
+    """Pack all documents into sequences of at most 4096 tokens; ids as digests."""
+    return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_file("word_bpe_49k.json"), with_ids=False)

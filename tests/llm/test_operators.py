@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from langmood.llm import chat_format, decontamination, lm_scoring, packing, pii, quality, set_join, substring_dedup, token_files, url_rules
 from langmood.llm.tokens import tokenizer_file
 
@@ -122,6 +123,17 @@ def test_token_files_and_packing_round_trip(docs, texts, no_docs, workdir):
     assert packing.pack(no_docs, path).count() == 0
 
 
+def test_pipeline_ends_in_token_ids(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    pieces = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "unused").collect():
+        pieces[r.doc_id].append(r)
+    for i, text in texts.items():
+        assert [x for r in sorted(pieces[i], key=lambda r: r.start) for x in r.ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_personal_data(spark, no_docs):
     # invented addresses and numbers; the card and account numbers only pass their checksums
     rows = [
