@@ -1,11 +1,12 @@
 """Corpus operators against brute force on small made-up texts with odd rows."""
 
 import itertools
+import math
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -227,5 +228,28 @@ def test_scores_separate_held_out_texts(spark, no_docs):
     held_out = range(150, 200)
     assert max(got[i] for i in held_out if i % 2) < min(got[i] for i in held_out if not i % 2)
     assert got[900] is None
+    # every word and pair has its own count, however many there are
+    many = [(i, " ".join(f"w{rnd.randrange(400_000)}" for _ in range(5000)), i % 2 == 0) for i in range(100)]
+    many.append((None, "w1 w2 w1", True))
+    counts = [Counter(), Counter()]
+    for _, text, target in many:
+        own = text.split()
+        for model in counts[: 1 + target]:
+            model.update([*own, *itertools.pairwise(own)])
+    background, target = ({k: n - 1 for k, n in c.items()} for c in counts)
+    totals = [sum(n for k, n in c.items() if isinstance(k, str)) for c in (background, target)]
+    n_words = sum(isinstance(k, str) for k in background)
+
+    def loss(own, counts, scale):
+        count = lambda k: counts.get(k, 0) * scale
+        alone = [(count(w) + 0.5) / (totals[1] + 0.5 * (n_words + 1)) for w in own]
+        after = [(count((a, b)) + 5 * p) / (count(a) + 5) for a, b, p in zip(own, own[1:], alone[1:])]
+        return -sum(map(math.log, [alone[0], *after])) / len(own)
+
+    docs = spark.createDataFrame(many, "doc_id long, text string, target boolean")
+    got = {r.doc_id: r for r in lm_scoring.score_documents(docs, lm_scoring.train_models(docs)).collect()}
+    for i, text, _ in many:
+        assert got[i].target_loss == pytest.approx(loss(text.split(), target, 1))
+        assert got[i].background_loss == pytest.approx(loss(text.split(), background, totals[1] / totals[0]))
     empty = no_docs.withColumn("target", F.lit(False))
     assert os.path.basename(tokenizer_file("a", "b")) == "a" and lm_scoring.score_documents(empty, "unused").count() == 0
