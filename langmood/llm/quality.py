@@ -3,8 +3,7 @@
 Some rules reject a document outright. The others only count failures: per
 host, the share of documents that fail is shrunk toward the corpus by a beta
 prior fitted to all hosts, and that rate sets how many failures the host's
-documents may have. A clean document stays unless next to nothing else on
-its host is clean.
+documents may have. A document without failures stays whatever its host is.
 """
 
 from __future__ import annotations
@@ -20,10 +19,8 @@ WINDOW_WORDS = 8
 #: Counted failures: symbols per word, and repeated lines among lines.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUP_LINE_SHARE = 0.3
-#: Shrunken failure rates: below the first, one failure is forgiven; from the
-#: second on, every document of the host goes.
+#: Shrunken failure rate below which one failure is forgiven.
 TRUSTED_RATE = 0.01
-HOPELESS_RATE = 0.97
 #: Parts into which each host's documents are dealt when verdicts are joined.
 _SALTS = 16
 
@@ -88,7 +85,7 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     # the prior is one row
     rated = hosts.join(F.broadcast(prior), F.lit(True)).withColumn("strength", strength)
     rate = (F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))
-    tolerated = F.when(rate < TRUSTED_RATE, 1).when(rate < HOPELESS_RATE, 0).otherwise(-1)
+    tolerated = F.when(rate < TRUSTED_RATE, 1).otherwise(0)
     return rated.select("host", rate.alias("host_rate"), tolerated.alias("tolerated"))
 
 

@@ -170,6 +170,8 @@ def test_quality_measures_and_hosts(spark, docs, texts, no_docs):
     hosts = spark.createDataFrame([(k, clean + " #" * 9 * (k % 100 == 0 or k >= 1000), "bad" if k >= 1000 else "good") for k in range(1600)], "doc_id long, text string, source string")
     kept = {r.doc_id for r in quality.keep_good(hosts).collect()}
     assert set(range(1000)) - kept <= set(range(0, 1000, 100)) and max(kept) < 1000
+    one_clean = hosts.where("source = 'bad'").union(spark.createDataFrame([(2000, clean, "bad")], hosts.schema))
+    assert [r.doc_id for r in quality.keep_good(one_clean).collect()] == [2000]
     assert quality.keep_good(no_docs).columns == no_docs.columns and quality.keep_good(no_docs).count() == 0
 
 
