@@ -143,6 +143,8 @@ def test_personal_data(spark, no_docs):
         ("4111 1111 1111 1111 and 4111 1111 1111 1112", "card:0:19"),
         ("call +1 (555) 010-9999 or +12", "phone:5:22"),
         ("DE89 3704 0044 0532 0130 00, DE88 3704 0044 0532 0130 00", "iban:0:27"),
+        ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "iban:0:29"),
+        ("AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00 BIC", "iban:0:24,iban:25:52"),
         ("ssn 123-45-6789, lot 123-45-6789", "ssn:4:15"),
         ("a" * 300_000 + "." * 1000 + " 1" * 50_000, ""),
         (None, ""),
@@ -151,7 +153,7 @@ def test_personal_data(spark, no_docs):
     got = {r.doc_id: r.spans for r in pii.pii_spans(docs.select("doc_id", "text")).collect()}
     assert [got[i] for i in range(len(rows))] == [spans for _, spans in rows]
     masked = {r.doc_id: r.text for r in pii.mask_pii(docs).collect()}
-    assert masked[3] == "call <phone> or +12" and masked[7] is None and masked[0] == "mail <email><email>, not a@b"
+    assert masked[3] == "call <phone> or +12" and masked[9] is None and masked[0] == "mail <email><email>, not a@b"
     assert pii.pii_spans(no_docs).count() == 0
 
 
