@@ -3,7 +3,9 @@
 Every window of a document that is as long as an item gets a SimHash of its
 word shingles. A multi-index of the items' fingerprints returns all items
 within the radius: of eight 8-bit blocks, one must then differ in at most
-two bits. Candidates are confirmed by exact weighted-shingle similarity.
+two bits. Candidates are confirmed by exact shingle similarity, plain or
+weighted: wording that many items share counts less in the second, so an
+item is also found by what is its own.
 
 Only windows that share a shingle with some item are looked at; others have
 similarity zero. The benchmark is taken in blocks of bounded size, each
@@ -62,7 +64,8 @@ class ItemIndex:
         self.near = {size: np.stack([differing[:, p[:, b]] <= RADIUS // BLOCKS for b in range(BLOCKS)]) for size, p in prints.items()}
         self.prints = prints
         self.hits = {}  # for each shingle width, whether an item may have a shingle
-        shared = Counter(s for items in self.sizes.values() for _, counts in items for s in counts)
+        different = {s.tobytes(): s for items in by_size.values() for _, s in items}  # a repeated item counts once
+        shared = Counter(shingle for s in different.values() for shingle in set(s.tolist()))
         self.weights = {s: 1.0 / n for s, n in shared.items()}
         self.shingles = {size: np.unique(np.concatenate([s for _, s in items])) for size, items in by_size.items()}
         self.all_shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles.values()]))
@@ -72,11 +75,15 @@ class ItemIndex:
                 table[shingles >> np.uint64(64 - _HIT_BITS)] = True
 
     def similarity(self, item: Counter, window: np.ndarray) -> float:
-        """Weighted Jaccard of shingle bags; a shingle of k items weighs 1 / k."""
+        """Jaccard of shingle bags: the larger of the plain one and the one in
+        which a shingle of k different items weighs 1 / k."""
         other = Counter(window.tolist())
-        weight = lambda s: self.weights.get(s, 1.0)
-        both = sum(weight(s) * min(n, other[s]) for s, n in item.items() if s in other)
-        return both / (sum(weight(s) * n for s, n in item.items()) + sum(weight(s) * n for s, n in other.items()) - both)
+
+        def jaccard(weight) -> float:
+            both = sum(weight(s) * min(n, other[s]) for s, n in item.items() if s in other)
+            return both / (sum(weight(s) * n for s, n in item.items()) + sum(weight(s) * n for s, n in other.items()) - both)
+
+        return max(jaccard(lambda s: 1), jaccard(lambda s: self.weights.get(s, 1.0)))
 
     def search(self, hashes: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The best (similarity, first word, words) of each item found in one text."""
