@@ -175,14 +175,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, all columns unchanged."""
+    """The rows of ``docs`` in which no benchmark item is found, all columns unchanged.
+
+    Items shorter than a shingle don't count: clean texts hold such phrases too.
+    """
     for index in _indexes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches, shared=shared):
             for batch in batches:
                 stays = np.ones(batch.num_rows, dtype=bool)
-                stays[[row for row, _ in _found_in(shared.value, batch["text"])]] = False
+                found = _found_in(shared.value, batch["text"])
+                stays[[row for row, items in found if any(size >= SHINGLE_WORDS for _, _, size in items.values())]] = False
                 yield batch.filter(pa.array(stays))
 
         docs = map_batches(docs, clean, docs.schema)

@@ -189,6 +189,10 @@ def test_benchmark_leaks(spark, no_docs):
     assert found == [(0, 7, 300, 1.0), (1, 7, 0, 1.0), (2, 7, 50, pytest.approx(31 / 41))]
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()) == [3, 4, 5]
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
+    short = spark.createDataFrame([(1, "word150 word151"), (2, " ".join(other[:5]))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, short).collect()} == {(i, k) for i in (0, 3, 4) for k in (1, 2)} | {(2, 2)}
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, short.where("item_id = 1")).orderBy("doc_id").collect()] == list(range(6))
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, short).orderBy("doc_id").collect()] == [1, 5]
     template = [*item[:36], "other", "words", "end", "here"]
     repeated = spark.createDataFrame([(k, " ".join(item)) for k in range(5)] + [(5, " ".join(template))], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, repeated).collect()}
