@@ -69,6 +69,10 @@ def test_components_equal_all_pairs(docs, texts, no_docs):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
     assert set_join.similar_documents(no_docs).count() == 0
+    without_ids = set_join.keep_one_of_each(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    # texts without words are similar to nothing; equal ones are one row
+    no_words = {t for t, s in ((texts[i], s) for i, s in sets.items()) if not s}
+    assert without_ids.where("text is not null").count() == len({group[i] for i in sets if sets[i]}) + len(no_words)
 
 
 def test_components_over_a_chain(spark):
