@@ -171,7 +171,7 @@ def _search_block(docs: DataFrame, texts: list[str], top: int) -> DataFrame | No
     weights = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * int(df) + 1))) for df in holding], np.int64)
     queries = [Query(number, terms, weights[terms]) for number, terms in enumerate(places) if len(terms)]
 
-    vectors = stored(_impacts(counted, documents, words).repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm")), "search-vectors")
+    vectors = stored(_impacts(counted, documents, words).repartitionByRange(F.desc("norm"), "doc_id").sortWithinPartitions(F.desc("norm")), "search-vectors")
     edge = (vectors.approxQuantile("norm", [1 - FIRST_SHARE], 0.005) or [0.0])[0]
     first = stored(_best(_search(vectors.where(F.col("norm") >= edge), queries, {}, top, len(vocabulary)), top), "search-first")
     to_beat = {r.number: r.score for r in first.where(F.col("rank") == top).select("number", "score").collect()}
