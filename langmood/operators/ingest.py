@@ -148,15 +148,20 @@ def annotate_comments(
     )
 
 
-def importable_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Raw rows the import keeps, unchanged, plus their ``keywords``."""
+def importable_tokens(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Raw rows the import keeps, plus ``keywords`` and the tokens of each sentence (``_toks``)."""
     listed = raw.where(
         listed_community(F.col("subreddit"), vocab.communities)
         & F.col("body").isNotNull()
         & valid_fields()
     )
     tokenized = with_sentence_tokens(listed)
-    return with_keywords(tokenized, F.flatten("_toks"), vocab.terms).where(F.size("keywords") > 0).drop("_toks")
+    return with_keywords(tokenized, F.flatten("_toks"), vocab.terms).where(F.size("keywords") > 0)
+
+
+def importable_rows(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Raw rows the import keeps, unchanged, plus their ``keywords``."""
+    return importable_tokens(raw, vocab).drop("_toks")
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langmood.functions.time import month_bucket
-from langmood.operators import authors, graph, mentions, quality, reports, stats, trends
+from langmood.operators import authors, confidence, graph, mentions, phases, quality, reports, stats, trends
 from langmood.plans.raw_text import write_quarantine
 from langmood.plans.tables import Tables
 from langmood.session import run_dir
+from langmood.sources import partials
 
 STORE_LISTS = ["subreddit", "createdTimestamp", "keywordList", "sentiment", "keywords", "sentence_classes"]
 
@@ -245,3 +246,27 @@ def subreddit_monthly_sentiment(spark: SparkSession, tables_dir: str) -> DataFra
     comments = mentions.comment_sentiment(Tables(spark, tables_dir).store())
     months = comments.groupBy("subreddit", month_bucket("createdTimestamp").alias("time"))
     return months.agg(F.count(F.lit(1)).alias("comments"), F.avg("legacy_sentiment").alias("sentiment"))
+
+
+def fair_language_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each community's languages, ranked so that a few lucky mentions don't lead."""
+    return confidence.fair_ranking(_mentions(spark, tables_dir))
+
+
+def sentiment_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How sure each mean sentiment is."""
+    return confidence.sentiment_intervals(Tables(spark, tables_dir).store())
+
+
+def opinion_turning_points(spark: SparkSession, tables_dir: str, cut_cost: int = phases.CUT_COST) -> DataFrame:
+    """When the opinion on each language turned."""
+    return phases.sentiment_phases(_mentions(spark, tables_dir), cut_cost)
+
+
+def incremental_language_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Language statistics by month and overall, built up one stored table at a time."""
+    stored = Tables(spark, tables_dir).store()
+    root = root or run_dir(spark, "language-stats")
+    for (table,) in stored.select("table_name").distinct().collect():
+        partials.add_table(stored.where(F.col("table_name") == table), root, table)
+    return partials.merged_stats(spark, root)

@@ -4,10 +4,12 @@ annotation that the import stores."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from langmood.operators import ingest, mentions, sentences
+from langmood.operators import comparisons, ingest, mentions, sentences
 from langmood.plans.tables import Tables
 from langmood.session import run_dir
+from langmood.sources import history
 from langmood.sources.store import current_report_path, publish_report
 
 
@@ -91,6 +93,27 @@ def latest_comment_versions(spark: SparkSession, tables_dir: str, root: str | No
     return upsert_latest(Tables(spark, tables_dir).raw_comments(), root or run_dir(spark, "latest"))
 
 
+def comment_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All versions of every comment, merged one source table at a time."""
+    raw = Tables(spark, tables_dir).raw_comments()
+    root = root or run_dir(spark, "history")
+    for (table,) in raw.select("source_table").distinct().collect():
+        history.merge_versions(raw.where(F.col("source_table") == table), root)
+    return history.read_versions(spark, root)
+
+
+def language_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of two languages comes off better in the comments that name both."""
+    t = Tables(spark, tables_dir)
+    return comparisons.head_to_head(ingest.latest_versions(t.raw_comments()), t.vocabulary)
+
+
+def distinctive_words_per_language(spark: SparkSession, tables_dir: str, min_comments: int = 40, top: int = 20) -> DataFrame:
+    """The words that stand out in the comments naming each language."""
+    t = Tables(spark, tables_dir)
+    return comparisons.distinctive_words(ingest.latest_versions(t.raw_comments()), t.vocabulary, min_comments, top)
+
+
 def import_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ingest.import_funnel_counts(t.raw_comments(), t.vocabulary)
