@@ -77,12 +77,12 @@ def _batch(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
 
 
-def _read(folder: str) -> list[dict]:
-    """The rows of a folder, none if it is missing."""
+def _read(folder: str, columns: list[str] | None = None) -> list[dict]:
+    """The rows of a folder, none if it is missing; ``columns`` picks some."""
     filesystem, path = pa.fs.FileSystem.from_uri(folder)
     if filesystem.get_file_info(path).type == pa.fs.FileType.NotFound:
         return []
-    return pa.dataset.dataset(path, filesystem=filesystem, format="parquet").to_table().to_pylist()
+    return pa.dataset.dataset(path, filesystem=filesystem, format="parquet").to_table(columns=columns).to_pylist()
 
 
 @functools.lru_cache(maxsize=1)
@@ -189,7 +189,9 @@ def _chunk_keys(sizes: pa.Scalar, hashes: pa.Scalar) -> tuple[np.ndarray, ...]:
     """Each text's first word; the keys of all words; the distinct ones."""
     first = np.append(0, np.cumsum(sizes.values.to_numpy()))
     one, pair, follows = _keys(np.frombuffer(hashes.as_buffer(), np.uint64), first)
-    return first, one, pair, follows, np.unique(np.concatenate([one, pair[follows]]))
+    keys = np.concatenate([one, pair[follows]])
+    keys.sort()
+    return first, one, pair, follows, keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
 
 
 def _losses(counts: np.ndarray, size: float, n_words: int, one: np.ndarray, pair: np.ndarray, follows: np.ndarray) -> np.ndarray:
@@ -232,12 +234,18 @@ def score_documents(docs: DataFrame, models: str) -> DataFrame:
                 first, one, pair, follows, keys = _chunk_keys(sizes, hashes)
                 sums = np.zeros((2, len(first) - 1))
                 if len(keys):
-                    total, answers = _totals(models), sorted(_read(f"{answered}/chunk={chunk.as_py()}"), key=lambda r: r["group"])
-                    background, target = (np.concatenate([_unpacked(r[c]) for r in answers]).astype(np.float64) for c in ("background", "target"))
-                    background *= total["n_target"] / max(total["n_background"], 1)
-                    places = np.searchsorted(keys, one), np.where(follows, np.searchsorted(keys, pair), 0) % len(keys)
-                    losses = [_losses(c, total["n_target"], total["n_words"], *places, follows) for c in (background, target)]
-                    sums = np.diff(np.append(np.zeros((2, 1)), np.cumsum(losses, axis=1), axis=1)[:, first], axis=1)
+                    total = _totals(models)
+                    pair[~follows] = one[~follows]  # not looked at, but must be found
+                    places = [np.searchsorted(keys, some).astype(np.int32) for some in (one, pair)]
+                    del keys, one, pair
+                    # one model after the other, so that only one's counts are in memory
+                    for row, (model, scale) in enumerate({"background": total["n_target"] / max(total["n_background"], 1), "target": 1.0}.items()):
+                        answers = sorted(_read(f"{answered}/chunk={chunk.as_py()}", ["group", model]), key=lambda r: r["group"])
+                        counts = np.concatenate([_unpacked(r[model]) for r in answers]) * scale
+                        del answers
+                        losses = np.append(0.0, np.cumsum(_losses(counts, total["n_target"], total["n_words"], *places, follows)))
+                        sums[row] = np.diff(losses[first])
+                        del counts, losses
                 counts = np.diff(first)
                 background, target = sums / np.maximum(counts, 1)
                 values = [pa.array(v, mask=counts == 0) for v in (target, background, target - background)]
