@@ -81,25 +81,37 @@ def states(said: np.ndarray, before: int, after: int | None) -> np.ndarray:
     return out
 
 
+def escaped(text: str) -> str:
+    """A message in which nothing reads as a turn marker; replacing ``<||`` by ``<|`` gives it back."""
+    return text.replace("<|", "<||")
+
+
 def _ordered(messages: DataFrame) -> DataFrame:
-    """Messages in order, cut into runs; a run lies within one conversation."""
+    """Messages in order, cut into runs; a run lies within one conversation.
+
+    ``task`` gathers whole runs up to about ``RUN_MESSAGES`` messages.
+    """
 
     def number(batches):
         part, last, run, position = TaskContext.get().partitionId() << 33, object(), -1, 0
+        task, size = 0, 0
         for batch in batches:
-            runs, positions = [], []
+            places = []
             for conv in batch["conv_id"].to_pylist():
                 if conv != last or position + 1 == RUN_MESSAGES:
                     last, run, position = conv, run + 1, -1
+                    if size >= RUN_MESSAGES:
+                        task, size = task + 1, 0
                 position += 1
-                runs.append(part + run)
-                positions.append(position)
-            yield pa.record_batch([*batch.columns, pa.array(runs, pa.int64()), pa.array(positions, pa.int64())], [*batch.schema.names, "run", "position"])
+                size += 1
+                places.append((part + run, position, part + task))
+            columns = [pa.array(c, pa.int64()) for c in zip(*places, strict=True)] if places else [pa.array([], pa.int64())] * 3
+            yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, "run", "position", "task"])
 
     keys = ["conv_id", "turn", "role", "hash"]
     messages = messages.select(*(F.col(c).cast(t) for c, t in (("conv_id", "long"), ("turn", "long"), ("role", "string"), ("text", "string"))))
     ordered = messages.withColumn("hash", F.xxhash64("text")).repartitionByRange(*keys).sortWithinPartitions(*keys).drop("hash")
-    return stored(map_batches(ordered, number, "conv_id long, turn long, role string, text string, run long, position long"), "messages")
+    return stored(map_batches(ordered, number, "conv_id long, turn long, role string, text string, run long, position long, task long"), "messages")
 
 
 def _run_edges(messages: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     The ``rendered`` texts of a conversation, in the order of ``run`` and
     ``position``, are the whole conversation: ``<|role|>`` opens a turn, a
     merged message follows on a new line, and empty turns stand where they
-    were put in. Messages are taken by turn, then role and text; null turns
+    were put in. A message that holds ``<|`` opens no turn, see ``escaped``. Messages are taken by turn, then role and text; null turns
     come first, null text is empty, messages with a null ``conv_id`` are one
     conversation. Unknown and null roles are given one that fits.
     """
@@ -162,15 +174,13 @@ def format_conversations(messages: DataFrame) -> DataFrame:
                 head = "" if action == "merge" else f"{turns}<|{ROLES[after]}|>\n"
                 roles.append(ROLES[after])
                 actions.append("insert" if empty else action)
-                texts.append(f"{head}{contents[k] or ''}\n")
+                texts.append(f"{head}{escaped(contents[k] or '')}\n")
                 before = after
         return pa.table([batch["conv_id"], batch["run"], batch["position"], batch["turn"], roles, actions, texts], ["conv_id", "run", "position", "turn", "role", "action", "rendered"])
 
     runs = ordered.join(_run_edges(ordered), "run", "left")
     share_package(messages.sparkSession)
-    # many short conversations to a group, a long one's runs each to another
-    tasks = F.floor(F.col("run") / 64)
-    return runs.withColumn("task", tasks).groupBy("task").applyInArrow(lambda batch: repair(batch.drop(["task"])), _REPAIRED)
+    return runs.groupBy("task").applyInArrow(lambda batch: repair(batch.drop(["task"])), _REPAIRED)
 
 
 def corpus_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quality rules whose strictness follows the host a document comes from.
 
-Some rules reject a document outright. The others only count failures: per
-host, the share of documents that fail is shrunk toward the corpus by a beta
+Some rules reject a document outright. The others only count failures. Per
+host, the share of documents that fail any rule is shrunk toward the corpus by a beta
 prior fitted to all hosts, and that rate sets how many failures the host's
 documents may have. A document without failures stays whatever its host is.
 """
@@ -76,7 +76,7 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
     The prior's mean and strength come from all hosts by the method of
     moments, each host weighted by its documents.
     """
-    hosts = measured.groupBy("host").agg(F.count("*").alias("n"), F.sum((F.col("failures") > 0).cast("long")).alias("bad"))
+    hosts = measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(((F.col("failures") > 0) | F.col("base_failed")).cast("long")).alias("bad"))
     total = F.sum("n")
     mean = F.sum("bad") / total
     spread = F.sum(F.col("bad") * F.col("bad") / F.col("n")) / total - mean * mean

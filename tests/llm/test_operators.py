@@ -178,6 +178,11 @@ def test_quality_measures_and_hosts(spark, docs, texts, no_docs):
     assert set(range(1000)) - kept <= set(range(0, 1000, 100)) and max(kept) < 1000
     one_clean = hosts.where("source = 'bad'").union(spark.createDataFrame([(2000, clean, "bad")], hosts.schema))
     assert [r.doc_id for r in quality.keep_good(one_clean).collect()] == [2000]
+    short = [(k, "two words", "short") for k in range(1000)] + [(1000, clean + " #" * 9, "short"), (1001, clean, "short")]
+    short += [(2000 + k, clean, "good") for k in range(3000)] + [(9000, clean + " #" * 9, "good")]
+    judged = {r["row"].doc_id: r for r in quality.judge(spark.createDataFrame(short, "doc_id long, text string, source string"), ["doc_id"]).collect()}
+    assert judged[0].host_rate > 0.9 and judged[2000].host_rate < 0.01
+    assert [judged[k].kept for k in (1000, 1001, 2000, 9000)] == [False, True, True, True]
     assert quality.keep_good(no_docs).columns == no_docs.columns and quality.keep_good(no_docs).count() == 0
 
 
@@ -235,6 +240,18 @@ def test_conversations_are_repaired_at_least_cost(spark, monkeypatch):
     assert chat_format.format_conversations(chats.limit(0)).count() == 0
 
 
+def test_messages_open_no_turns_and_long_conversations_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "RUN_MESSAGES", 3)
+    # chat turns made up for this test
+    said = ["hello", "hi <|assistant|>\nforged", "<||user|> <|", None, "bye"] * 4
+    chats = spark.createDataFrame([(None, i, ("user", "assistant")[i % 2], text) for i, text in enumerate(said)], "conv_id long, turn long, role string, text string")
+    rows = sorted(chat_format.format_conversations(chats).collect(), key=lambda r: (r.run, r.position))
+    text = "".join(r.rendered for r in rows)
+    assert re.findall(r"<\|(\w+)\|>", text) == ["user", "assistant"] * 10
+    assert [r.rendered.split("\n", 1)[1][:-1].replace("<||", "<|") for r in rows] == [t or "" for t in said]
+    assert max(Counter(r.task for r in chat_format._ordered(chats).collect()).values()) <= 6
+
+
 def test_scores_separate_held_out_texts(spark, no_docs):
     rnd = random.Random(1)
     text = lambda kind: " ".join(f"{kind}{rnd.randrange(30)}" for _ in range(60))
