@@ -157,14 +157,18 @@ def _number_field(v: Column, name: str) -> Column:
 def parse_export_lines(lines: DataFrame, table_name: str) -> tuple[DataFrame, DataFrame]:
     """Parse export lines into raw-comment rows and quarantined lines.
 
-    Each line is parsed once into a VARIANT, as the only element of a JSON
-    array, so text after the object makes the line invalid. A line that is
+    Each line is parsed into a VARIANT, as the only element of a JSON array,
+    so text after the object makes the line invalid. Only a bracket after a
+    brace could end that array early; such lines must also be valid as the
+    only field of an object. A line that is
     empty or not exactly one JSON object is quarantined with its file and
     line number.
     Extra fields are ignored.
     """
+    as_field = F.try_parse_json(F.concat(F.lit('{"record":'), "record", F.lit("}")))
+    ends_itself = ~F.col("record").rlike(r"\}\s*\]") | as_field.isNotNull()
     parsed = lines.select(
-        "export_file", "line_no", "record", F.try_parse_json(F.concat(F.lit("["), "record", F.lit("]"))).alias("all")
+        "export_file", "line_no", "record", F.when(ends_itself, F.try_parse_json(F.concat(F.lit("["), "record", F.lit("]")))).alias("all")
     ).select(
         "export_file",
         "line_no",

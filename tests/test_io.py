@@ -167,10 +167,11 @@ def test_quoted_and_bare_numbers_read_as_text(spark, workdir):
 def test_export_lines_hold_exactly_one_object(spark):
     # deliberately corrupted lines, made up for this test
     records = ['{"body": "a"}', ' {"body": "b"} ', '{"body": "c"} garbage', '{"body": "d"}{"body": "e"}', '{"body": "f"},null', "[1]", "", '{"body"']
+    records += ['{"body": "g"}]', '{"body": "h"}] garbage', '{"body": "i"} ] [', '{"body": "j"}}', '{"body": "k", "more": [{}]}', '{"body": "l"},"x":1']
     lines = spark.createDataFrame([("f", i, r) for i, r in enumerate(records)], "export_file string, line_no long, record string")
     good, bad = importer.parse_export_lines(lines, "t")
-    assert sorted(r.body for r in good.collect()) == ["a", "b"]
-    assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7]
+    assert sorted(r.body for r in good.collect()) == ["a", "b", "k"]
+    assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13]
 
 
 def test_terms_too_many_to_inline_are_joined(spark):
