@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from langmood.llm import words
 from langmood.llm.expressions import map_batches
+from langmood.operators.names import may_be_listed
 from langmood.session import run_dir
 
 #: Weight, in occurrences, of the word model when a pair is looked up.
@@ -258,9 +259,20 @@ def score_documents(docs: DataFrame, models: str) -> DataFrame:
     return map_batches(chunks, score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 
+def mark_target(docs: DataFrame, good: DataFrame) -> DataFrame:
+    """``text`` and ``target``: whether the document's ``doc_id`` is in ``good``.
+
+    Only texts whose id passes a small filter of the good ids are shuffled.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    good = good.select(F.col("doc_id").cast("long").alias("name")).where("name IS NOT NULL").distinct()
+    may_be_good = F.coalesce(may_be_listed(F.col("doc_id"), good, good.count()), F.lit(False))
+    found = docs.where(may_be_good).join(good.withColumn("target", F.lit(True)), F.col("doc_id") == F.col("name"), "left")
+    return found.select("text", F.coalesce("target", F.lit(False)).alias("target")).unionByName(docs.where(~may_be_good).select("text", F.lit(False).alias("target")))
+
+
 def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents; those labelled good and not toxic are the target."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
-    good = labels.where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct()
-    labelled = docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    labelled = mark_target(docs, labels.where("quality = 1 and toxic = 0"))
     return score_documents(docs, train_models(labelled, _text_bytes(docs)))

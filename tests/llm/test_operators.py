@@ -286,3 +286,12 @@ def test_scores_separate_held_out_texts(spark, no_docs):
         assert got[i].background_loss == pytest.approx(loss(text.split(), background, totals[1] / totals[0]))
     empty = no_docs.withColumn("target", F.lit(False))
     assert os.path.basename(tokenizer_file("a", "b")) == "a" and lm_scoring.score_documents(empty, "unused").count() == 0
+
+
+def test_target_documents_are_marked_once(spark):
+    docs = spark.createDataFrame([(i if i % 9 else None, f"text {i}") for i in range(3000)], "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in range(0, 3000, 5)] + [(5,), (None,), (9999,)], "doc_id long")
+    marked = lm_scoring.mark_target(docs, good)
+    assert {(r.text, r.target) for r in marked.collect()} == {(f"text {i}", i % 9 > 0 and i % 5 == 0) for i in range(3000)}
+    assert marked.count() == 3000
+    assert lm_scoring.mark_target(docs, good.limit(0)).where("target").count() == 0
