@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from langmood.functions.time import month_bucket
+from langmood.functions.time import month_bucket, utc_day
 
 DELETED_AUTHOR = "[deleted]"
 
@@ -103,3 +103,27 @@ def community_overlap(stored: DataFrame) -> DataFrame:
         shared = shared.join(sizes.select(F.col("subreddit").alias(f"subreddit_{side}"), F.col("authors").alias(f"authors_{side}")), f"subreddit_{side}")
     either = F.col("authors_a") + F.col("authors_b") - F.col("shared_authors")
     return shared.select("subreddit_a", "subreddit_b", "authors_a", "authors_b", "shared_authors", (F.col("shared_authors") / either).alias("jaccard"))
+
+
+def language_retention(mentions: DataFrame) -> DataFrame:
+    """How many of the people who join a language in a month still mention it later.
+
+    A person joins in the month of their first mention. Each person's months
+    are reduced to a set before anything else, so repeats cost nothing and no
+    group holds more than one number for each calendar month.
+    """
+    day = utc_day("created_utc")
+    months = (
+        mentions.where(F.col("author") != DELETED_AUTHOR)
+        .groupBy("language", "author")
+        .agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months"))
+    )
+    active = (
+        months.select("language", F.array_min("months").alias("first"), F.explode("months").alias("month"))
+        .groupBy("language", "first", (F.col("month") - F.col("first")).alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    # everybody is active in the month of joining
+    joined = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("language", "first"))
+    first_month = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.pmod("first", F.lit(12)) + 1)
+    return active.select("language", first_month.alias("first_month"), "months_later", joined.alias("joined"), "active").withColumn("share", F.col("active") / F.col("joined"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langmood.functions.time import month_bucket
-from langmood.operators import authors, confidence, graph, mentions, phases, quality, reports, stats, trends
+from langmood.operators import adjustment, authors, confidence, graph, mentions, phases, quality, reports, stats, trends
 from langmood.plans.raw_text import write_quarantine
 from langmood.plans.tables import Tables
 from langmood.session import run_dir
@@ -263,6 +263,16 @@ def opinion_turning_points(spark: SparkSession, tables_dir: str, cut_cost: int =
     return phases.sentiment_phases(_mentions(spark, tables_dir), cut_cost)
 
 
+def language_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who stays with a language, by the month of their first mention."""
+    return authors.language_retention(_mentions(spark, tables_dir))
+
+
+def adjusted_language_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How languages compare once harsh communities and grumpy authors are accounted for."""
+    return adjustment.adjusted_sentiment(_mentions(spark, tables_dir))
+
+
 def incremental_language_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Language statistics by month and overall, built up one stored table at a time."""
     stored = Tables(spark, tables_dir).store()

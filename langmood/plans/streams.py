@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from langmood.schemas import RAW_COMMENT_SCHEMA, STORED_WITH_TABLE_SCHEMA
 from langmood.session import run_dir
 from langmood.sources.store import scan_stored
-from langmood.streaming import jobs
+from langmood.streaming import jobs, surges
 from langmood.streaming.sinks import VersionedResult
 from langmood.vocabulary import Vocabulary
 
@@ -100,3 +100,11 @@ def streaming_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     jobs.run_to_completion(q)
     return scan_stored(spark, root)
+
+
+def streaming_mention_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a language is talked about far more than in the four weeks before."""
+    t = _tables(spark, tables_dir)
+    work = run_dir(spark, "stream_surges")
+    surges.raise_alerts(spark, t.path("comment_dump"), t.vocabulary, work)
+    return surges.read_alerts(spark, work)
