@@ -8,8 +8,9 @@ weighted: wording that many items share counts less in the second, so an
 item is also found by what is its own.
 
 Only windows that share a shingle with some item are looked at; others have
-similarity zero. The benchmark is taken in blocks of bounded size, each
-against all documents.
+similarity zero. A document shorter than an item is compared as one window.
+The benchmark is taken in blocks of bounded size, each against all
+documents; where it is cut changes no result.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from langmood.llm import words
-from langmood.llm.expressions import map_batches
+from langmood.llm.expressions import map_batches, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -30,8 +32,10 @@ SIMILARITY = 0.75
 #: average, with a deviation of 3; this is four deviations further.
 RADIUS = 23
 BLOCKS = 8
-BLOCK_CHARS = 20_000_000
+#: Shingles of the items that are compared with the documents at a time.
+BLOCK_SHINGLES = 2_000_000
 _WINDOWS_AT_ONCE = 20_000
+_PAIRS_AT_ONCE = 20_000_000
 _HIT_BITS = 22
 
 
@@ -46,44 +50,36 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by their number of words."""
-
-    def __init__(self, item_ids: list, texts: list[str | None]):
-        column = pa.array(texts, pa.large_string())
-        self.item_ids, by_size = item_ids, {}
-        for row, end, data, offsets in words.text_slices(column):
-            found = words.find_words(data, offsets, lower=True)
-            for k in range(end - row):
-                own = found.hashes[found.of(k)]
-                if len(own):
-                    by_size.setdefault(len(own), []).append((row + k, words.window_hashes(own, min(SHINGLE_WORDS, len(own)))))
-        self.sizes = {size: [(item, Counter(s.tolist())) for item, s in items] for size, items in by_size.items()}
-        prints = {size: _fingerprints(np.stack([_signs(s).sum(axis=0) for _, s in items])) for size, items in by_size.items()}
+    """Benchmark items by their number of words; ``items`` are rows of ``_shingled_items``."""
+
+    def __init__(self, items: list):
+        self.item_ids, by_size = [item["item_id"] for item in items], {}
+        for number, item in enumerate(items):
+            by_size.setdefault(item["n_words"], []).append((number, np.array(item["shingles"], np.int64).view(np.uint64)))
+        self.sizes = {size: [(item, Counter(s.tolist())) for item, s in some] for size, some in by_size.items()}
+        self.weights = [{shingle % (1 << 64): 1.0 / texts for shingle, texts in item["shared"] or ()} for item in items]
+        prints = {size: _fingerprints(np.stack([_signs(s).sum(axis=0) for _, s in some])) for size, some in by_size.items()}
         differing = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
         # near[size][block, value, item]: the item's block differs little from the value
         self.near = {size: np.stack([differing[:, p[:, b]] <= RADIUS // BLOCKS for b in range(BLOCKS)]) for size, p in prints.items()}
         self.prints = prints
         self.hits = {}  # for each shingle width, whether an item may have a shingle
-        different = {s.tobytes(): s for items in by_size.values() for _, s in items}  # a repeated item counts once
-        shared = Counter(shingle for s in different.values() for shingle in set(s.tolist()))
-        self.weights = {s: 1.0 / n for s, n in shared.items()}
-        self.shingles = {size: np.unique(np.concatenate([s for _, s in items])) for size, items in by_size.items()}
+        self.shingles = {size: np.unique(np.concatenate([s for _, s in some])) for size, some in by_size.items()}
         self.all_shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles.values()]))
-        for size, items in by_size.items():
+        for size, own in self.shingles.items():
             table = self.hits.setdefault(min(SHINGLE_WORDS, size), np.zeros(1 << _HIT_BITS, dtype=bool))
-            for _, shingles in items:
-                table[shingles >> np.uint64(64 - _HIT_BITS)] = True
+            table[own >> np.uint64(64 - _HIT_BITS)] = True
 
-    def similarity(self, item: Counter, window: np.ndarray) -> float:
+    def similarity(self, number: int, item: Counter, window: np.ndarray) -> float:
         """Jaccard of shingle bags: the larger of the plain one and the one in
-        which a shingle of k different items weighs 1 / k."""
-        other = Counter(window.tolist())
+        which an item's shingle that k different items have weighs 1 / k."""
+        other, weights = Counter(window.tolist()), self.weights[number]
 
         def jaccard(weight) -> float:
             both = sum(weight(s) * min(n, other[s]) for s, n in item.items() if s in other)
             return both / (sum(weight(s) * n for s, n in item.items()) + sum(weight(s) * n for s, n in other.items()) - both)
 
-        return max(jaccard(lambda s: 1), jaccard(lambda s: self.weights.get(s, 1.0)))
+        return max(jaccard(lambda s: 1), jaccard(lambda s: weights.get(s, 1.0)))
 
     def search(self, hashes: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The best (similarity, first word, words) of each item found in one text."""
@@ -92,19 +88,20 @@ class ItemIndex:
             shingles = words.window_hashes(hashes, width)
             hits = np.flatnonzero(table[shingles >> np.uint64(64 - _HIT_BITS)])
             for size, own in self.shingles.items() if len(hits) else ():
-                if min(SHINGLE_WORDS, size) == width and size <= len(hashes):
+                if min(SHINGLE_WORDS, size) == width and len(shingles) >= SIMILARITY * (size - width + 1):
                     if len(exact := hits[np.isin(shingles[hits], own)]):
                         self._search_size(size, width, shingles, exact, best)
         return best
 
     def _search_size(self, size, width, shingles, hits, best) -> None:
-        span = size - width + 1
+        span = min(size - width + 1, len(shingles))  # a text shorter than the item is one window
         edges = np.zeros(len(shingles) + 1, np.int64)
         np.add.at(edges, np.maximum(hits - span + 1, 0), 1)
         np.add.at(edges, hits + 1, -1)
         starts = np.flatnonzero(np.cumsum(edges)[: len(shingles) - span + 1])
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = starts[first : first + _WINDOWS_AT_ONCE]
+        step = max(1, min(_WINDOWS_AT_ONCE, _PAIRS_AT_ONCE // len(self.sizes[size])))
+        for first in range(0, len(starts), step):
+            some = starts[first : first + step]
             used = np.unique((some[:, None] + np.arange(span)).reshape(-1))
             sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_signs(shingles[used]), axis=0, dtype=np.int32)])
             at = np.searchsorted(used, some)
@@ -117,23 +114,47 @@ class ItemIndex:
                     continue
                 number, counts = self.sizes[size][item]
                 start = int(some[k])
-                found = self.similarity(counts, shingles[start : start + span])
+                found = self.similarity(number, counts, shingles[start : start + span])
                 if found >= SIMILARITY and found > best.get(number, (0,))[0]:
-                    best[number] = (found, start, size)
+                    best[number] = (found, start, span + width - 1)
+
+
+def _shingled_items(benchmark: DataFrame) -> DataFrame:
+    """Items that have words: ``item_id``, ``n_words``, ``shingles`` in order, and
+    ``shared``, those of them that several different items have, with the number of these."""
+
+    def shingle(batches):
+        for batch in batches:
+            ids, sizes, shingles = [], [], []
+            for row, end, data, offsets in words.text_slices(batch["text"]):
+                found = words.find_words(data, offsets, lower=True)
+                for k in range(end - row):
+                    if len(own := found.hashes[found.of(k)]):
+                        ids.append(batch["item_id"][row + k].as_py())
+                        sizes.append(len(own))
+                        shingles.append(words.window_hashes(own, min(SHINGLE_WORDS, len(own))).view(np.int64))
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(shingles, pa.list_(pa.int64()))], ["item_id", "n_words", "shingles"])
+
+    texts = benchmark.selectExpr("cast(item_id as long) item_id", "cast(text as string) text")
+    items = stored(map_batches(texts, shingle, "item_id long, n_words long, shingles array<long>"), "benchmark-items")
+    items = items.withColumn("content", F.xxhash64("shingles"))
+    own = items.select("content", F.explode("shingles").alias("shingle")).distinct()  # a repeated item counts once
+    several = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = own.join(several, "shingle").groupBy("content").agg(F.collect_list(F.struct("shingle", "texts")).alias("shared"))
+    return items.join(shared, "content", "left").drop("content")
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The benchmark in blocks of about ``BLOCK_CHARS`` characters."""
-    ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        ids.append(row["item_id"])
-        texts.append(row["text"])
-        size += len(row["text"] or "") + 100
-        if size >= BLOCK_CHARS:
-            yield ItemIndex(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ItemIndex(ids, texts)
+    """The benchmark in blocks of about ``BLOCK_SHINGLES`` shingles."""
+    items, size = [], 0
+    for item in _shingled_items(benchmark).toLocalIterator():
+        items.append(item)
+        size += len(item["shingles"])
+        if size >= BLOCK_SHINGLES:
+            yield ItemIndex(items)
+            items, size = [], 0
+    if items:
+        yield ItemIndex(items)
 
 
 def _found_in(index: ItemIndex, column: pa.Array) -> Iterator[tuple[int, dict]]:

@@ -208,6 +208,46 @@ def test_benchmark_leaks(spark, no_docs):
     assert {(2, k) for k in range(5)} <= found
 
 
+def test_leaks_equal_all_windows(spark, monkeypatch):
+    rnd = random.Random(8)
+    words = lambda n: [f"w{rnd.randrange(3000)}" for _ in range(n)]
+    template = words(25)
+    items = [words(rnd.randrange(12, 60)) for _ in range(20)] + [template + words(12) for _ in range(6)]
+    items.append(list(items[0]))
+    texts = []
+    for item in items * 5:
+        first, last, part = rnd.randrange(4), rnd.randrange(4), list(item)
+        if rnd.random() < 0.5:
+            part[rnd.randrange(len(part))] = "changed"
+        part = part[first : len(part) - last]  # cut at both ends, and in half of the texts nothing stands around it
+        texts.append(part if rnd.random() < 0.5 else words(rnd.randrange(30)) + part + words(rnd.randrange(30)))
+    texts += [words(50) for _ in range(20)]
+
+    bags = [Counter(tuple(t[k : k + 5]) for k in range(len(t) - 4)) for t in items]
+    shared = Counter(s for bag in {tuple(t): set(b) for t, b in zip(items, bags)}.values() for s in bag)
+
+    def similarity(bag, window):
+        jaccard = lambda weight: sum(weight(s) * n for s, n in (bag & window).items()) / sum(weight(s) * n for s, n in (bag | window).items())
+        return max(jaccard(lambda s: 1), jaccard(lambda s: 1 / shared[s] if s in bag else 1))
+
+    want = {}
+    for d, text in enumerate(texts):
+        for i, (item, bag) in enumerate(zip(items, bags)):
+            size = min(len(item), len(text))
+            if size - 4 >= 0.75 * (len(item) - 4):
+                best = max(similarity(bag, Counter(tuple(text[k : k + 5]) for k in range(at, at + size - 4))) for at in range(len(text) - size + 1))
+                if best >= 0.75:
+                    want[d, i] = pytest.approx(best)
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    leaks = lambda: {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_leaks(docs, benchmark).collect()}
+    got = leaks()
+    assert all(want[pair] == found for pair, found in got.items())
+    assert len(got) >= 0.97 * len(want) > 50
+    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", 200)
+    assert leaks() == got
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.org/en/12?x", "https://x.com/de/1", "http://b.org", "http://notorg/x", None, "plain", "http://spam.net/win/1"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] + [(100 + i, f"http://{'spam' if i % 2 else 'fine'}.net/p/{i}") for i in range(200)], "page_id long, url string")
