@@ -9,6 +9,8 @@ rarest token, so a page is only compared with rules that it may fit.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,29 +59,57 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, parts, steps))
 
 
+def _sure(share: Column, pages: Column, min_confidence: float) -> Column:
+    """Whether Wilson's lower bound of a share of ``pages`` reaches the confidence."""
+    spread = DEVIATIONS**2 / pages
+    return (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread) >= min_confidence
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (``tokens``, ``anchor``, ``confidence``, ``support``) for bad pages.
 
-    ``labelled`` has ``tokens`` and a boolean ``bad``. The anchor is the
-    rule's rarest token.
+    ``labelled`` has ``tokens`` and a boolean ``bad``. A rule fits pages that
+    have a token of each list in ``tokens``: tokens that always occur together
+    are alternatives in one list, since either tells the same. A list that is
+    a rule by itself is in no longer one, which would fit no further page.
+    So a template with many tokens gives one rule, not one for each
+    combination. There is a row for each alternative of the rule's rarest
+    list, as ``anchor``.
     """
-    baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items"))
-    if baskets.isEmpty():
-        return labelled.sparkSession.createDataFrame([], "tokens array<string>, anchor string, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    share, pages = F.col("confidence"), F.col("support") * baskets.count() / F.col("confidence")
-    spread = DEVIATIONS**2 / pages
-    sure = (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread) >= min_confidence
-    rules = model.associationRules.where((F.col("consequent")[0] == _BAD) & sure).select(F.col("antecedent").alias("tokens"), "confidence", "support")
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    anchors = rules.select("*", F.explode("tokens").alias("token")).join(counts, "token")
-    return anchors.groupBy("tokens", "confidence", "support").agg(F.min(F.struct("freq", "token"))["token"].alias("anchor"))
+    spark, schema = labelled.sparkSession, "tokens array<array<string>>, anchor string, confidence double, support double"
+    labelled = stored(labelled.withColumn("page", F.monotonically_increasing_id()), "labelled-urls")
+    total = labelled.count()
+    if not total:
+        return spark.createDataFrame([], schema)
+    enough = max(1, math.ceil(min_support * total))
+    found = labelled.select("page", "bad", F.explode(F.array_distinct("tokens")).alias("token"))
+    # tokens of the same pages have the same sums
+    sums = [F.sum(F.xxhash64(F.lit(seed), "page").cast("decimal(20,0)")).alias(f"pages{seed}") for seed in (1, 2)]
+    counts = found.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"), *sums).where(F.col("n_bad") >= enough)
+    lists = counts.groupBy("n", "n_bad", "pages1", "pages2").agg(F.array_sort(F.collect_list("token")).alias("alike"))
+    share = F.col("n_bad") / F.col("n")
+    lists = stored(lists.select("alike", F.col("alike")[0].alias("item"), "n", share.alias("confidence"), (F.col("n_bad") / total).alias("support"), _sure(share, F.col("n"), min_confidence).alias("alone")), "url-tokens")
+    rules = lists.where("alone").select(F.array("alike").alias("tokens"), F.explode("alike").alias("anchor"), "confidence", "support")
+
+    open_lists = lists.where("not alone").select("item", "alike", "n")
+    baskets = found.join(open_lists.select("item"), F.col("token") == F.col("item")).groupBy("page").agg(F.collect_set("item").alias("items"), F.max("bad").alias("bad"))
+    baskets = stored(baskets.select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")), "url-baskets")
+    left = baskets.count()
+    if left < enough:
+        return rules
+    # half a page less, so that rounding doesn't ask for one more
+    model = FPGrowth(itemsCol="items", minSupport=(enough - 0.5) / left, minConfidence=min_confidence).fit(baskets)
+    pages = F.col("support") * left / F.col("confidence")
+    longer = model.associationRules.where((F.col("consequent")[0] == _BAD) & _sure(F.col("confidence"), pages, min_confidence))
+    longer = longer.select(F.col("antecedent").alias("rule"), "confidence", (F.col("support") * left / total).alias("support"), F.explode("antecedent").alias("item"))
+    longer = longer.join(open_lists, "item").groupBy("rule", "confidence", "support").agg(F.collect_list("alike").alias("tokens"), F.min(F.struct("n", "alike"))["alike"].alias("rarest"))
+    return rules.unionByName(longer.select("tokens", F.explode("rarest").alias("anchor"), "confidence", "support"))
 
 
 def blocked_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct ``key`` of the pages (``key``, ``tokens``) that some rule fits."""
     postings = pages.select("key", F.col("tokens").alias("own"), F.explode("tokens").alias("anchor"))
-    return postings.join(rules, "anchor").where(F.size(F.array_except("tokens", "own")) == 0).select("key").distinct()
+    return postings.join(rules, "anchor").where(F.forall("tokens", lambda alike: F.arrays_overlap(alike, F.col("own")))).select("key").distinct()
 
 
 def judge_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:

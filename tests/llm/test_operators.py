@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,6 +261,56 @@ def test_url_rules(spark):
     assert url_rules.judge_pages(pages.limit(0), labels.limit(0)).count() == 0
 
 
+def test_mined_rules_judge_like_all_combinations(spark):
+    rnd = random.Random(4)
+    pages = []
+    for _ in range(400):
+        own = {t for t in "abcdef" if rnd.random() < 0.45} | ({"x", "y", "z"} if rnd.random() < 0.3 else set())
+        pages.append((sorted(own), rnd.random() < (0.9 if {"a", "b"} <= own or {"c", "x"} <= own else 0.15)))
+    rules = []
+    for size in range(1, 10):
+        for rule in map(set, itertools.combinations("abcdefxyz", size)):
+            fit = [bad for own, bad in pages if rule <= set(own)]
+            if sum(fit) >= 0.03 * len(pages):
+                share, spread = sum(fit) / len(fit), 4 / len(fit)
+                if (share + spread / 2 - math.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread) >= 0.6:
+                    rules.append(rule)
+    new = [[t for t in "abcdefxyz" if rnd.random() < 0.3] for _ in range(200)]
+    mined = url_rules.mine_rules(spark.createDataFrame(pages, "tokens array<string>, bad boolean"), 0.03, 0.6)
+    blocked = url_rules.blocked_pages(spark.createDataFrame(list(enumerate(new)), "key int, tokens array<string>"), mined)
+    want = {k for k, own in enumerate(new) if any(rule <= set(own) for rule in rules)}
+    assert {r.key for r in blocked.collect()} == want and 20 < len(want) < 180
+    assert mined.select("tokens").distinct().count() < len(rules) / 2
+
+
+def test_a_template_of_many_tokens_gives_one_rule(spark):
+    template = [f"t{k}" for k in range(30)]
+    pages = [([*template, f"own{k}"], k % 10 > 0) for k in range(100)] + [(["fine"], False)] * 100
+    mined = url_rules.mine_rules(spark.createDataFrame(pages, "tokens array<string>, bad boolean"), 0.02)
+    assert [sorted(r.tokens[0]) for r in mined.select("tokens").distinct().collect()] == [sorted(template)]
+    mixed = [([*template, f"own{k}"], k % 3 == 0) for k in range(100)]
+    assert url_rules.mine_rules(spark.createDataFrame(mixed, "tokens array<string>, bad boolean"), 0.02).count() == 0
+
+
+def test_most_documents_stay_whole():
+    rnd = random.Random(6)
+    sequences = packing._Sequences(4096, packing.CLASSES, 0, False)
+    lengths = [min(20_000, int(rnd.lognormvariate(5.5, 1.2)) + 1) for _ in range(20_000)]
+    for doc, length in enumerate(lengths):
+        sequences.add(doc, np.zeros(length, "<u4"))
+    sequences.finish()
+    pieces, filled = Counter(r[0] for r in sequences.rows), Counter()
+    for row in sequences.rows:
+        filled[row[5]] += row[2]
+    assert sum(filled.values()) == sum(lengths) and sum(n != 4096 for n in filled.values()) <= 12
+    short = [doc for doc, length in enumerate(lengths) if length <= 4096]
+    assert sum(pieces[doc] == 1 for doc in short) > 0.9 * len(short)
+    only_short = packing._Sequences(4096, packing.CLASSES, 0, False)
+    for doc in range(100_000):
+        only_short.add(doc, np.zeros(1, "<u4"))
+    assert only_short.filler_tokens <= 16 * 4096
+
+
 def test_conversations_are_repaired_at_least_cost(spark, monkeypatch):
     # made-up chat turns
     rnd = random.Random(3)
