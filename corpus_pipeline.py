@@ -14,22 +14,27 @@ from langmood.llm.tokens import tokenizer_file
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that pass the quality rules of their host (``source``)."""
     return quality.keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id."""
     return set_join.keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents in which no item of the ``benchmark`` table is found."""
     return decontamination.drop_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with personal data in their texts masked; null texts stay null."""
     return pii.mask_pii(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row for each piece of a document, with its token ids and its place in a sequence."""
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
