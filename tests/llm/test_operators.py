@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from langmood.llm import chat_format, decontamination, lm_scoring, packing, pii, quality, set_join, substring_dedup, token_files, url_rules
+from langmood.llm import chat_format, decontamination, lm_scoring, packing, pii, quality, repeats, set_join, substring_dedup, token_files, url_rules
 from langmood.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, row string, salt int, `key` int"
@@ -76,6 +76,16 @@ def test_components_equal_all_pairs(docs, texts, no_docs):
     assert without_ids.where("text is not null").count() == len({group[i] for i in sets if sets[i]}) + len(no_words)
 
 
+def test_only_sets_with_a_partner_are_listed(spark, monkeypatch):
+    """Also when there are far more shingles than the filter of repeated ones can tell apart."""
+    monkeypatch.setattr(repeats, "MOST_CELLS", 1 << 8)
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(40)]
+    texts += [texts[0] + " more", texts[1].replace("w1x7 ", "other ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    listed = set_join.shingle_sets(docs).where("shingles IS NOT NULL")
+    assert {r.doc_id for r in listed.collect()} == {0, 1, 40, 41}
+
+
 def test_components_over_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert {tuple(r) for r in set_join.components(links).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
