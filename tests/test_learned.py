@@ -44,3 +44,9 @@ def test_languages_are_told_from_ordinary_words(spark, small):
     judged = ambiguity.judge_ambiguous(raw, model)
     assert judged.where("comment_id <= -5000 AND is_language").count() == 0
     assert judged.where("comment_id > 0").agg(F.avg(F.col("is_language").cast("double"))).first()[0] > 0.9
+
+
+def test_neighbours_are_put_together_for_wanted_places_only(spark):
+    words = spark.sql("SELECT 1L AS comment_id, timestamp_seconds(0) AS ingested_at, 'x' AS subreddit, split('we go on with go', ' ') AS tokens")
+    found = ambiguity._places(words, lambda name, position: (name == "go") & (position > 1)).collect()
+    assert [(r.position, r.name, r.context) for r in found] == [(4, "go", ["-2 on", "-1 with", "1 ", "2 "])]
