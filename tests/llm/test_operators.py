@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from langmood.llm import chat_format, decontamination, lm_scoring, packing, pii, quality, repeats, set_join, substring_dedup, token_files, url_rules
+from langmood.llm import chat_format, decontamination, expressions, lm_scoring, packing, pii, quality, repeats, set_join, substring_dedup, token_files, url_rules
 from langmood.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, row string, salt int, `key` int"
@@ -86,6 +87,18 @@ def test_only_sets_with_a_partner_are_listed(spark, monkeypatch):
     assert {r.doc_id for r in listed.collect()} == {0, 1, 40, 41}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+", disk.getAllBlocks().mkString(" ")))
+    before = shuffles()
+    counts = expressions.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    ends = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < ends:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert counts.count() == 7
+
+
 def test_components_over_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert {tuple(r) for r in set_join.components(links).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
