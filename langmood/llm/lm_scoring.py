@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from langmood.llm import words
-from langmood.llm.expressions import map_batches
+from langmood.llm.expressions import map_batches, shuffles_dropped
 from langmood.operators.names import may_be_listed
 from langmood.session import run_dir
 
@@ -150,14 +150,19 @@ def train_models(docs: DataFrame, text_bytes: int | None = None) -> str:
     path, spark = run_dir(docs.sparkSession, "language-models"), docs.sparkSession
     totals = "n_background long, n_target long, n_words long"
     counts = map_batches(docs.select("text", "target"), count, f"group long, {_COUNTS}")
-    counts.groupBy("group").applyInArrow(_add_up, f"group long, {_COUNTS}, {totals}").write.partitionBy("group").option("compression", "zstd").parquet(f"{path}/counts")
+    with shuffles_dropped(spark):
+        counts.groupBy("group").applyInArrow(_add_up, f"group long, {_COUNTS}, {totals}").write.partitionBy("group").option("compression", "zstd").parquet(f"{path}/counts")
     sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_background", "n_target", "n_words")]
     spark.read.schema(totals).parquet(f"{path}/counts").agg(*sums).withColumn("groups", F.lit(groups)).write.parquet(f"{path}/totals")
     return path
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Documents' word hashes, about a million in a row, stored: they are read twice."""
+    """Documents' word hashes, about a million in a row, stored: they are read twice.
+
+    Rows are large, so each is a row group of its own: Spark holds a row group
+    whole, and would else gather all rows of a task in one.
+    """
 
     def gather(batches):
         number, ids, sizes, hashes = TaskContext.get().partitionId() << 32, [], [], []
@@ -182,7 +187,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
     path, schema = run_dir(docs.sparkSession, "scored-words"), "chunk long, doc_ids array<long>, sizes array<long>, words binary"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    map_batches(texts, gather, schema).write.option("compression", "zstd").parquet(path)
+    map_batches(texts, gather, schema).write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -255,7 +260,8 @@ def score_documents(docs: DataFrame, models: str) -> DataFrame:
     chunks, answered = _chunks(docs), run_dir(docs.sparkSession, "word-counts")
     asked = map_batches(chunks.select("chunk", "sizes", "words"), ask, "group long, chunk long, keys binary")
     answers = asked.groupBy("group").applyInArrow(answer, "chunk long, group long, background binary, target binary")
-    answers.repartition("chunk").write.partitionBy("chunk").option("compression", "zstd").parquet(answered)
+    with shuffles_dropped(docs.sparkSession):
+        answers.repartition("chunk").write.partitionBy("chunk").option("compression", "zstd").parquet(answered)
     return map_batches(chunks, score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 

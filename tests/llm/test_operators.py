@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -402,6 +403,13 @@ def test_scores_separate_held_out_texts(spark, no_docs):
     assert os.path.basename(tokenizer_file("a", "b")) == "a" and lm_scoring.score_documents(empty, "unused").count() == 0
 
 
+def test_stored_words_are_read_a_row_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_WORDS_IN_CHUNK", 50)
+    docs = spark.createDataFrame([(i, "word " * 120_000) for i in range(3)], "doc_id long, text string").coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in lm_scoring._chunks(docs).inputFiles()]
+    assert sum(f.num_rows for f in files) == sum(f.num_row_groups for f in files) == 3
+
+
 def test_target_documents_are_marked_once(spark):
     docs = spark.createDataFrame([(i if i % 9 else None, f"text {i}") for i in range(3000)], "doc_id long, text string")
     good = spark.createDataFrame([(i,) for i in range(0, 3000, 5)] + [(5,), (None,), (9999,)], "doc_id long")
