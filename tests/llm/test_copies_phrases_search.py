@@ -154,3 +154,14 @@ def test_search_prunes_small_buckets_without_losing_hits(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
     none = lexical_search.search(spark.createDataFrame([(None, "w1 w2"), (4, "w1 w2"), (9, "other")], "doc_id long, text string"), table.limit(20), 50)
     assert all((r.rank, r.doc_id) in {(1, 4), (2, None)} for r in none.collect())
+
+
+def test_each_frequent_phrase_is_spelled_once(spark):
+    """Not once by each task that finds it."""
+    rnd = random.Random(5)
+    rows = [("en", " ".join(f"w{rnd.randrange(30)}" for _ in range(200))) for _ in range(160)]
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(16)
+    phrases = collocations._frequent_phrases(texts, 20)
+    spelled = collocations._spelled(texts, phrases).where("key IS NOT NULL")
+    assert spelled.select("phrase").distinct().count() >= phrases.count() > 900
+    assert spelled.count() < 1.5 * phrases.count()
