streaming_import: take table names from the last parts of the path

Symptom: reading the stored comments back took almost as much CPU as importing them.
Evidence: for 1.3 million comments (0.05 GB), the stage that reads the store back used 22 s of JVM CPU for 771924 rows. Without the table name column the same read was about ten times cheaper. Each row searched its whole file path with a regular expression and decoded the name twice.
Fix: the table name is cut from the last two or three parts of the path, and decoded only if it holds an encoded character.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4523 -> 1894 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 241 -> 50 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 949 -> 483 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -52,10 +52,12 @@ def directory_of(table: str) -> str:
 def _table_name_from_path(path_col):
     # ".../<root>/<directory>/part-x.parquet" or, for tables appended by a
     # stream, ".../<root>/<directory>/batch-<id>/part-x.parquet"
-    directory = F.regexp_extract(path_col, r"([^/]+)/(?:batch-[0-9]+/)?[^/]+$", 1)
+    part = lambda from_end: F.substring_index(F.substring_index(path_col, "/", -from_end), "/", 1)
+    directory = F.when(part(2).rlike("^batch-[0-9]+$"), part(3)).otherwise(part(2))
     # the path is itself encoded, so names are decoded twice; "+" is no space
     decoded = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
-    return decoded(decoded(directory))
+    # runs for every row, and most names have nothing to decode
+    return F.when(directory.contains("%"), decoded(decoded(directory))).otherwise(directory)
 
 
 def scan_stored(spark: SparkSession, root: str, tables: Iterable[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from langmood.sources.store import (
     scan_stored,
     write_table_dirs,
 )
+from langmood.streaming.sinks import BatchTableDirs
 from langmood.vocabulary import Vocabulary, terms_from_table
 
 VOCAB = Vocabulary(lexicon={"love": 2, "hate": -2, "slow": -1})
@@ -121,6 +122,17 @@ def test_any_table_name_reads_back(spark, workdir, mode):
     assert sorted(completed_tables(spark, f"{workdir}/s")) == sorted([*names, "none"])
 
 
+def test_tables_appended_by_a_stream_keep_their_names(spark, workdir):
+    names = ["2010", "a+b", "_x", "batch-1", "batch-x", "1batch-2", "50% of é", "a%2Bb", "x=1"]
+    df = spark.createDataFrame([("scala", "a", i, 2, 0, "scala", "4", n) for i, n in enumerate(names)], "subreddit string, author string, createdTimestamp bigint, score bigint, timesGilded bigint, keywordList string, sentiment string, table_name string")
+    for batch in range(2):
+        BatchTableDirs(f"{workdir}/s").write(df, batch)
+    back = scan_stored(spark, f"{workdir}/s")
+    assert sorted((r.createdTimestamp, r.table_name) for r in back.collect()) == sorted([*enumerate(names)] * 2)
+    # a search through the whole path for each row costs more than reading the row
+    assert "regexp_extract" not in back._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, workdir):
     root = f"{workdir}/store"
     importer.import_tables(raw_rows(spark, [("p:d.1", "scala", "1", "Scala.")]), VOCAB, root)
