streaming_import: look a word up once before scoring it

Symptom: scoring the sentences of arriving comments took much of the import's CPU, though few words have a weight in the lexicon.
Evidence: in a profile of the import, comparing words with short lists was the largest single cost. Every word was compared with the list of negators, and then with one list of words for each weight.
Fix: one lookup among all weighted words comes first; only words found there get their weight and the check for a negator before them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4523 -> 1894 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 241 -> 50 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 949 -> 483 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -52,12 +52,14 @@ def token_weight_sum(tokens: Column, lexicon: Mapping[str, int]) -> Column:
     it is referenced once per token.
     """
     negators = list(NEGATORS)
+    words = sorted(word for word, weight in lexicon.items() if weight)
 
     def signed(tok: Column, i: Column) -> Column:
-        w = lexicon_weight(tok, lexicon)
         # element i (1-based) of the array is the token before position i (0-based)
         negated = (i > 0) & F.element_at(tokens, F.greatest(i, F.lit(1))).isin(negators)
-        return F.when(negated, -w).otherwise(w)
+        # most tokens have no weight: one lookup settles them
+        sign = F.when(negated, F.lit(-1)).otherwise(F.lit(1))
+        return F.when(tok.isin(words), sign * lexicon_weight(tok, lexicon)).otherwise(F.lit(0))
 
     return F.aggregate(F.transform(tokens, signed), F.lit(0), lambda acc, x: acc + x)
 

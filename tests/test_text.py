@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from langmood.functions.sentiment import sentence_classes
+from langmood.functions.sentiment import class_of_tokens, sentence_classes
 from langmood.functions.text import extract_keywords, split_sentences, tokenize
 from langmood.vocabulary import DEFAULT_LANGUAGES
 
@@ -87,3 +87,14 @@ def test_lexicon_with_many_distinct_weights(spark):
     lexicon = {f"w{i}": i - 30 for i in range(60)}
     got = _eval(spark, ["w31.", "w29.", "w59 w1.", "not w32.", "w30."], sentence_classes("body", lexicon))
     assert got == [[3], [1], [2], [0], [2]]
+
+
+def test_only_words_of_the_lexicon_need_the_token_before(spark):
+    lexicon = {"good": 1, "bad": -1, "plain": 0, "not": -1}
+    tokens = [["good"], ["not", "good"], ["not", "not", "bad"], ["not", "plain"], [None, "good", None], ["not", None], [], None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "i int, t array<string>")
+    scored = df.select("i", class_of_tokens(F.col("t"), lexicon).alias("c"))
+    assert [r.c for r in scored.orderBy("i").collect()] == [3, 0, 3, 1, 3, 1, 2, 0]
+    assert [r.c for r in df.select("i", class_of_tokens(F.col("t"), {}).alias("c")).orderBy("i").collect()] == [2] * 7 + [0]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("good") < plan.index("element_at")
